@@ -165,3 +165,220 @@ FROM b_out WHERE outcome <> 'ok'"""
 LOAD_STOP_LISTS_SQL = f"""
 WITH {STOP_WORDS_CTE}
 SELECT word FROM stop"""
+
+
+# --- saved stages ------------------------------------------------------------
+
+_LAYOUTS = {
+    "unigram_counts": (["word"], ["count"]),
+    "bigram_counts": (["w1", "w2"], ["c12"]),
+    "with_left": (["w1", "w2"], ["c12", "c1"]),
+    "pair_stats": (["w1", "w2"], ["c12", "c1", "c2", "n"]),
+}
+
+
+def _stage_typed_cte(stage: str) -> str:
+    words, counts = _LAYOUTS[stage]
+    cols = [f"{_int('p[1]', 'INTEGER')} AS decade"]
+    for i, w in enumerate(words, start=2):
+        cols.append(f"p[{i}] AS {w}")
+    for i, c in enumerate(counts, start=2 + len(words)):
+        cols.append(f"{_int(f'p[{i}]', 'BIGINT')} AS {c}")
+    ok = " AND ".join([f"len(p) >= {1 + len(words) + len(counts)}", "decade IS NOT NULL"]
+                      + [f"{c} IS NOT NULL" for c in counts])
+    return f"""
+{stage}_split AS (
+  SELECT run_id, string_split({_trim('line')}, chr(9)) AS p FROM stage_lines
+  WHERE stage = '{stage}' AND {_trim('line')} <> ''),
+{stage}_typed AS (SELECT run_id, p, {', '.join(cols)} FROM {stage}_split),
+{stage}_checked AS (SELECT *, ({ok}) AS ok FROM {stage}_typed)"""
+
+
+def _stage_cte(stage: str) -> str:
+    words, counts = _LAYOUTS[stage]
+    if stage == "unigram_counts":
+        key = "run_id, decade, CASE WHEN word = '*TOTAL*' THEN NULL ELSE word END, word = '*TOTAL*'"
+        sel = ("run_id, decade, CASE WHEN word = '*TOTAL*' THEN NULL ELSE word END AS word, "
+               "min(count) AS count, word = '*TOTAL*' AS is_total")
+        having = "min(count) = max(count)"
+    else:
+        key = ", ".join(["run_id", "decade", *words])
+        sel = ", ".join([key, *[f"min({c}) AS {c}" for c in counts]])
+        having = " AND ".join(f"min({c}) = max({c})" for c in counts)
+    return f"""{_stage_typed_cte(stage)},
+{stage} AS (SELECT {sel} FROM {stage}_checked WHERE ok GROUP BY {key} HAVING {having})"""
+
+
+ALL_STAGES_CTE = ",".join(_stage_cte(s) for s in _LAYOUTS)
+
+READ_STAGE_UNIGRAM_COUNTS_SQL = f"WITH {_stage_cte('unigram_counts')} SELECT * FROM unigram_counts"
+READ_STAGE_BIGRAM_COUNTS_SQL = f"WITH {_stage_cte('bigram_counts')} SELECT * FROM bigram_counts"
+READ_STAGE_WITH_LEFT_SQL = f"WITH {_stage_cte('with_left')} SELECT * FROM with_left"
+READ_STAGE_PAIR_STATS_SQL = f"WITH {_stage_cte('pair_stats')} SELECT * FROM pair_stats"
+
+_JOIN_LEFT = """
+  SELECT b.run_id, b.decade, b.w1, b.w2, b.c12, u.count AS c1
+  FROM bigram_counts b JOIN unigram_counts u
+    ON u.run_id = b.run_id AND u.decade = b.decade AND u.word = b.w1 AND NOT u.is_total
+  WHERE u.count >= 0"""
+
+JOIN_LEFT_UNIGRAM_JOB_SQL = f"""
+WITH {_stage_cte('unigram_counts')}, {_stage_cte('bigram_counts')}
+{_JOIN_LEFT}"""
+
+
+def _join_right(src: str) -> str:
+    return f"""
+  SELECT l.run_id, l.decade, l.w1, l.w2, l.c12, l.c1, u.count AS c2, t.count AS n
+  FROM {src} l
+  JOIN unigram_counts u ON u.run_id = l.run_id AND u.decade = l.decade AND u.word = l.w2
+                        AND NOT u.is_total
+  JOIN unigram_counts t ON t.run_id = l.run_id AND t.decade = l.decade AND t.is_total
+  WHERE t.count > 0"""
+
+
+JOIN_RIGHT_TOTAL_JOB_SQL = f"""
+WITH {_stage_cte('unigram_counts')}, {_stage_cte('with_left')}
+{_join_right('with_left')}"""
+
+
+def _ranked_runs(stats: str) -> str:
+    return f"""
+{_scored(stats, 'run_id, decade')}
+SELECT * FROM (
+  SELECT run_id, decade, w1, w2, llr, c12, c1, c2, n,
+         CAST(row_number() OVER (PARTITION BY run_id, decade
+                                 ORDER BY round(llr, 6) DESC, w1, w2) AS INTEGER) AS rank
+  FROM scored) WHERE rank <= 100"""
+
+
+LLR_TOPK_JOB_SQL = f"WITH {_stage_cte('pair_stats')}, {_ranked_runs('pair_stats')}"
+
+RESUME_AFTER_STOP_SQL = f"""
+WITH {ALL_STAGES_CTE},
+new_left AS ({_JOIN_LEFT}),
+all_left AS (SELECT * FROM new_left UNION ALL SELECT * FROM with_left),
+new_stats AS ({_join_right('all_left')}),
+all_stats AS (SELECT * FROM new_stats UNION ALL SELECT * FROM pair_stats),
+{_ranked_runs('all_stats')}"""
+
+STAGE_TSV_ROUNDTRIP_SQL = f"""
+WITH {ALL_STAGES_CTE}
+SELECT run_id, 'unigram_counts' AS stage,
+       concat_ws(chr(9), CAST(decade AS VARCHAR), CASE WHEN is_total THEN '*TOTAL*' ELSE word END,
+                 CAST(count AS VARCHAR)) AS line FROM unigram_counts
+UNION ALL SELECT run_id, 'bigram_counts', concat_ws(chr(9), CAST(decade AS VARCHAR), w1, w2,
+                 CAST(c12 AS VARCHAR)) FROM bigram_counts
+UNION ALL SELECT run_id, 'with_left', concat_ws(chr(9), CAST(decade AS VARCHAR), w1, w2,
+                 CAST(c12 AS VARCHAR), CAST(c1 AS VARCHAR)) FROM with_left
+UNION ALL SELECT run_id, 'pair_stats', concat_ws(chr(9), CAST(decade AS VARCHAR), w1, w2,
+                 CAST(c12 AS VARCHAR), CAST(c1 AS VARCHAR), CAST(c2 AS VARCHAR),
+                 CAST(n AS VARCHAR)) FROM pair_stats"""
+
+_CELL_OK = ("(c12 >= 0 AND CAST(c1 AS HUGEINT) - c12 >= 0 AND CAST(c2 AS HUGEINT) - c12 >= 0 "
+            "AND CAST(n AS HUGEINT) - c1 - c2 + c12 >= 0)")
+
+SAVED_RUN_DROP_REPORT_SQL = f"""
+WITH {ALL_STAGES_CTE},
+words AS (SELECT run_id, decade, word, count FROM unigram_counts WHERE NOT is_total),
+tots AS (SELECT run_id, decade, count AS n FROM unigram_counts WHERE is_total),
+b AS (
+  SELECT b.run_id, b.decade, b.w1, b.w2, b.c12, a.count AS c1, true AS check_w1
+  FROM bigram_counts b LEFT JOIN words a ON a.run_id = b.run_id AND a.decade = b.decade AND a.word = b.w1
+  UNION ALL
+  SELECT run_id, decade, w1, w2, c12, c1, false FROM with_left),
+j AS (
+  SELECT b.*, c.count AS c2, t.n FROM b
+  LEFT JOIN words c ON c.run_id = b.run_id AND c.decade = b.decade AND c.word = b.w2
+  LEFT JOIN tots t ON t.run_id = b.run_id AND t.decade = b.decade),
+outcomes AS (
+  SELECT run_id, CASE WHEN check_w1 AND (c1 IS NULL OR c1 < 0) THEN 'no_w1'
+                      WHEN c2 IS NULL THEN 'no_w2' WHEN n IS NULL OR n <= 0 THEN 'no_total'
+                      WHEN NOT {_CELL_OK} THEN 'negative_cell' ELSE 'scored' END AS outcome FROM j
+  UNION ALL
+  SELECT run_id, CASE WHEN NOT {_CELL_OK} THEN 'negative_cell' ELSE 'scored' END FROM pair_stats
+  UNION ALL SELECT run_id, 'bad_line' FROM unigram_counts_checked WHERE NOT ok
+  UNION ALL SELECT run_id, 'bad_line' FROM bigram_counts_checked WHERE NOT ok
+  UNION ALL SELECT run_id, 'bad_line' FROM with_left_checked WHERE NOT ok
+  UNION ALL SELECT run_id, 'bad_line' FROM pair_stats_checked WHERE NOT ok)
+SELECT run_id, outcome, COUNT(*) AS rows FROM outcomes GROUP BY ALL"""
+
+
+# --- text files --------------------------------------------------------------
+
+_LWS = r"[ \t\v\f]+"
+
+
+def _lines(body: str) -> str:
+    return (f"CASE WHEN {body} = '' THEN []::VARCHAR[] ELSE string_split_regex("
+            f"regexp_replace({body}, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END")
+
+
+def _tokens(line: str) -> str:
+    return (f"CASE WHEN {line} = '' THEN [''] WHEN regexp_full_match({line}, '{_LWS}') "
+            f"THEN []::VARCHAR[] ELSE string_split_regex(regexp_replace({line}, '{_LWS}$', ''), "
+            f"'{_LWS}') END")
+
+
+TOKENIZE_TEXT_FILES_SQL = f"""
+WITH f AS (SELECT path, {_lines('body')} AS ls FROM text_files),
+l AS (SELECT path, unnest(ls) AS line, unnest(generate_series(1, len(ls))) AS line_no FROM f),
+t AS (SELECT path, line_no, {_tokens('line')} AS ts FROM l)
+SELECT path, CAST(line_no AS BIGINT) AS line_no,
+       CAST(unnest(generate_series(1, len(ts))) AS INTEGER) AS pos, unnest(ts) AS token FROM t"""
+
+WORD_COUNT_JOB_SQL = f"""
+SELECT token AS word, COUNT(*) AS count FROM ({TOKENIZE_TEXT_FILES_SQL}) GROUP BY ALL"""
+
+WORD_COUNT_DOCUMENTS_SQL = f"""
+WITH f AS (SELECT {_lines('text')} AS ls FROM documents WHERE text IS NOT NULL),
+l AS (SELECT unnest(ls) AS line FROM f),
+t AS (SELECT unnest({_tokens('line')}) AS word FROM l)
+SELECT word, COUNT(*) AS count FROM t GROUP BY ALL"""
+
+FILE_LINE_STATS_SQL = f"""
+WITH f AS (SELECT path, body, {_lines('body')} AS ls FROM text_files)
+SELECT path, CAST(len(ls) AS BIGINT) AS lines,
+       CAST(len(list_filter(ls, lambda x: x = '')) AS BIGINT) AS empty_lines,
+       CAST(len(list_filter(ls, lambda x: regexp_full_match(x, '{_LWS}'))) AS BIGINT) AS blank_lines,
+       CAST(coalesce(list_max(list_transform(ls, lambda x: length(x))), 0) AS BIGINT) AS max_line_chars,
+       contains(body, chr(13) || chr(10)) AS crlf,
+       regexp_matches(body, '[\\r\\n]$') AS final_newline,
+       CAST(octet_length(encode(body)) AS BIGINT) AS bytes
+FROM f"""
+
+COMPACT_TEXT_FILES_SQL = f"""
+WITH f AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, {_lines('body')} AS ls
+  FROM text_files
+  WHERE NOT (regexp_extract(path, '([^/]*)$', 1) LIKE '\\_%' ESCAPE '\\'
+             OR regexp_extract(path, '([^/]*)$', 1) LIKE '.%')),
+l AS (SELECT folder, path, unnest(ls) AS line, unnest(generate_series(1, len(ls))) AS i FROM f)
+SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY path, i) AS line_no, line FROM l"""
+
+COLLOCATIONS_FROM_DOCUMENTS_SQL = r"""
+WITH l AS (
+  SELECT 1960 + doc_id % 50 - (1960 + doc_id % 50) % 10 AS decade,
+         unnest(string_split(text, chr(10))) AS line
+  FROM documents WHERE text IS NOT NULL),
+t AS (SELECT decade, regexp_extract_all(line, '[^ \t\n\v\f\r]+') AS ts FROM l),
+u AS (SELECT decade, unnest(ts) AS word FROM t),
+b AS (SELECT decade, unnest(ts[1:len(ts) - 1]) AS w1, unnest(ts[2:]) AS w2 FROM t WHERE len(ts) >= 2),
+stop AS (SELECT unnest(['the', 'of', 'and', 'to', 'a', 'in', 'is', 'that', 'for', 'it', 'de',
+  'la', 'le', 'et', 'les', 'des', 'en', 'que', 'el', 'y', 'los', 'der', 'die', 'und', 'den',
+  'von', '|']) AS word),
+wc AS (SELECT decade, word, CAST(COUNT(*) AS BIGINT) AS count FROM u GROUP BY ALL),
+tot AS (SELECT decade, CAST(SUM(count) AS BIGINT) AS n FROM wc GROUP BY ALL),
+pc AS (SELECT decade, w1, w2, CAST(COUNT(*) AS BIGINT) AS c12 FROM b
+       WHERE w1 NOT IN (SELECT word FROM stop) AND w2 NOT IN (SELECT word FROM stop) GROUP BY ALL),
+ps AS (
+  SELECT pc.decade, pc.w1, pc.w2, pc.c12, a.count AS c1, c.count AS c2, t.n FROM pc
+  JOIN wc a ON a.decade = pc.decade AND a.word = pc.w1
+  JOIN wc c ON c.decade = pc.decade AND c.word = pc.w2
+  JOIN tot t ON t.decade = pc.decade WHERE t.n > 0),
+""" + _scored("ps", "decade") + """
+SELECT * FROM (
+  SELECT CAST(decade AS INTEGER) AS decade, w1, w2, llr, c12, c1, c2, n,
+         CAST(row_number() OVER (PARTITION BY decade ORDER BY round(llr, 6) DESC, w1, w2)
+              AS INTEGER) AS rank
+  FROM scored) WHERE rank <= 100"""
