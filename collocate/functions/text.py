@@ -14,6 +14,9 @@ n-gram files and saved stages they read were produced by Java programs:
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,6 +110,10 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _fold(words: pd.Series) -> pd.Series:
+    return words.map(lambda w: None if w is None else unicodedata.normalize("NFC", w).lower())
+
+
 def fold_spelling(col: Column | str) -> Column:
     """NFC-normalized, fully lower-cased form of a word.
 
@@ -114,24 +121,4 @@ def fold_spelling(col: Column | str) -> Column:
     pandas UDF (Arrow batches).  It is meant for distinct words after
     aggregation, not for every record.
     """
-    return _fold_spelling_udf()(_col(col))
-
-
-_FOLD_UDF = None
-
-
-def _fold_spelling_udf():
-    global _FOLD_UDF
-    if _FOLD_UDF is None:
-        import unicodedata
-
-        import pandas as pd
-
-        @F.pandas_udf("string")
-        def fold(words: pd.Series) -> pd.Series:
-            return words.map(
-                lambda w: None if w is None else unicodedata.normalize("NFC", w).lower()
-            )
-
-        _FOLD_UDF = fold
-    return _FOLD_UDF
+    return F.pandas_udf(_fold, "string")(_col(col))

@@ -382,3 +382,275 @@ SELECT * FROM (
          CAST(row_number() OVER (PARTITION BY decade ORDER BY round(llr, 6) DESC, w1, w2)
               AS INTEGER) AS rank
   FROM scored) WHERE rank <= 100"""
+
+
+# --- profiles and audits -----------------------------------------------------
+
+_PAIR_JOINED = """
+pj AS (
+  SELECT pc.corpus, pc.decade, pc.w1, pc.w2, pc.c12, a.count AS c1, b.count AS c2, t.n
+  FROM pc
+  LEFT JOIN wc a ON a.corpus = pc.corpus AND a.decade = pc.decade AND a.word = pc.w1
+  LEFT JOIN wc b ON b.corpus = pc.corpus AND b.decade = pc.decade AND b.word = pc.w2
+  LEFT JOIN tot t ON t.corpus = pc.corpus AND t.decade = pc.decade),
+po AS (
+  SELECT *, CASE WHEN c1 IS NULL THEN 'no_w1' WHEN c1 < 0 THEN 'neg_w1' WHEN c2 IS NULL THEN 'no_w2'
+                 WHEN n IS NULL OR n <= 0 THEN 'no_total' WHEN NOT """ + _CELL_OK + """
+                 THEN 'negative_cell' ELSE 'scored' END AS outcome
+  FROM pj)"""
+
+INCONSISTENT_PAIRS_SQL = f"""
+WITH {DECADE_COUNTS_CTE}, {_PAIR_JOINED}
+SELECT corpus, CAST(decade AS INTEGER) AS decade, w1, w2, c12, c1, c2, n,
+       c12 AS o11, c1 - c12 AS o12, c2 - c12 AS o21, n - c1 - c2 + c12 AS o22
+FROM po WHERE outcome = 'negative_cell'"""
+
+UNMATCHED_PAIRS_SQL = f"""
+WITH {DECADE_COUNTS_CTE}, {_PAIR_JOINED}
+SELECT corpus, CAST(decade AS INTEGER) AS decade, w1, w2, c12, outcome AS reason
+FROM po WHERE outcome IN ('no_w1', 'neg_w1', 'no_w2', 'no_total')"""
+
+VOCABULARY_SIZE_PER_DECADE_SQL = f"""
+WITH {DECADE_COUNTS_CTE}
+SELECT corpus, CAST(decade AS INTEGER) AS decade, COUNT(*) AS words,
+       COUNT(*) FILTER (WHERE count = 1) AS hapax,
+       (COUNT(*) FILTER (WHERE count = 1)) / COUNT(*) AS hapax_share
+FROM wc GROUP BY ALL"""
+
+WORD_FREQUENCY_TREND_SQL = f"""
+WITH {DECADE_COUNTS_CTE}
+SELECT wc.corpus, CAST(wc.decade AS INTEGER) AS decade, word, count,
+       CASE WHEN n > 0 THEN count * 1000000.0 / n END AS per_million
+FROM wc JOIN tot USING (corpus, decade)"""
+
+TOP_WORDS_PER_DECADE_SQL = f"""
+WITH {DECADE_COUNTS_CTE}
+SELECT * FROM (
+  SELECT corpus, CAST(decade AS INTEGER) AS decade, word, count,
+         CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY count DESC, word)
+              AS INTEGER) AS rank
+  FROM wc WHERE word NOT IN (SELECT word FROM stop)) WHERE rank <= 20"""
+
+TOP_PAIRS_BY_COUNT_SQL = f"""
+WITH {DECADE_COUNTS_CTE}
+SELECT * FROM (
+  SELECT corpus, CAST(decade AS INTEGER) AS decade, w1, w2, c12,
+         CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY c12 DESC, w1, w2)
+              AS INTEGER) AS rank
+  FROM pc) WHERE rank <= 100"""
+
+STOPWORD_REMOVED_SHARE_SQL = f"""
+WITH {BIGRAM_OUTCOMES_CTE}, {STOP_WORDS_CTE},
+f AS (SELECT corpus, year - year % 10 AS decade, cnt,
+             (w1 IN (SELECT word FROM stop) OR w2 IN (SELECT word FROM stop)) AS removed
+      FROM b_out WHERE outcome = 'ok')
+SELECT corpus, CAST(decade AS INTEGER) AS decade, COUNT(*) AS rows_in,
+       COUNT(*) FILTER (WHERE removed) AS rows_removed, CAST(SUM(cnt) AS BIGINT) AS count_in,
+       CAST(coalesce(SUM(cnt) FILTER (WHERE removed), 0) AS BIGINT) AS count_removed,
+       CASE WHEN SUM(cnt) <> 0 THEN coalesce(SUM(cnt) FILTER (WHERE removed), 0) / SUM(cnt) END
+         AS removed_share
+FROM f GROUP BY ALL"""
+
+CORPUS_PROFILE_PER_DECADE_SQL = f"""
+WITH {DECADE_COUNTS_CTE}, {_PAIR_JOINED},
+keys AS (SELECT DISTINCT corpus, decade FROM uni UNION SELECT DISTINCT corpus, year - year % 10
+         FROM b_out WHERE outcome = 'ok'),
+ur AS (SELECT corpus, decade, COUNT(*) AS r, CAST(SUM(cnt) AS BIGINT) AS n FROM uni GROUP BY ALL),
+br AS (SELECT corpus, year - year % 10 AS decade, COUNT(*) AS r FROM b_out WHERE outcome = 'ok'
+       GROUP BY ALL),
+w AS (SELECT corpus, decade, COUNT(*) AS r FROM wc GROUP BY ALL),
+p AS (SELECT corpus, decade, COUNT(*) AS r FROM pc GROUP BY ALL),
+s AS (SELECT corpus, decade, COUNT(*) AS r FROM po WHERE outcome = 'scored' GROUP BY ALL)
+SELECT k.corpus, CAST(k.decade AS INTEGER) AS decade, coalesce(ur.r, 0) AS unigram_rows,
+       coalesce(br.r, 0) AS bigram_rows, ur.n, coalesce(w.r, 0) AS words, coalesce(p.r, 0) AS pairs,
+       coalesce(s.r, 0) AS scored
+FROM keys k
+LEFT JOIN ur USING (corpus, decade) LEFT JOIN br USING (corpus, decade)
+LEFT JOIN w USING (corpus, decade) LEFT JOIN p USING (corpus, decade)
+LEFT JOIN s USING (corpus, decade)"""
+
+UNIGRAM_BIGRAM_AGREEMENT_SQL = f"""
+WITH {DECADE_COUNTS_CTE},
+ab AS (SELECT corpus, year - year % 10 AS decade, w1, w2, cnt FROM b_out WHERE outcome = 'ok'),
+a1 AS (SELECT corpus, decade, w1 AS word, SUM(cnt) AS s FROM ab GROUP BY ALL),
+a2 AS (SELECT corpus, decade, w2 AS word, SUM(cnt) AS s FROM ab GROUP BY ALL),
+keys AS (SELECT corpus, decade, word FROM wc UNION SELECT corpus, decade, word FROM a1
+         UNION SELECT corpus, decade, word FROM a2)
+SELECT k.corpus, CAST(k.decade AS INTEGER) AS decade, k.word, wc.count AS unigram,
+       CAST(coalesce(a1.s, 0) AS BIGINT) AS as_w1, CAST(coalesce(a2.s, 0) AS BIGINT) AS as_w2,
+       (wc.count IS NULL OR coalesce(a1.s, 0) > wc.count OR coalesce(a2.s, 0) > wc.count) AS exceeds
+FROM keys k
+LEFT JOIN wc USING (corpus, decade, word) LEFT JOIN a1 USING (corpus, decade, word)
+LEFT JOIN a2 USING (corpus, decade, word)"""
+
+NEW_WORDS_PER_DECADE_SQL = f"""
+WITH {DECADE_COUNTS_CTE},
+f AS (SELECT corpus, word, min(decade) AS first FROM wc GROUP BY ALL)
+SELECT wc.corpus, CAST(wc.decade AS INTEGER) AS decade, COUNT(*) AS words,
+       COUNT(*) FILTER (WHERE f.first = wc.decade) AS new_words
+FROM wc JOIN f USING (corpus, word) GROUP BY ALL"""
+
+YEAR_HISTOGRAM_SQL = f"""
+WITH {UNIGRAM_OUTCOMES_CTE}, {BIGRAM_OUTCOMES_CTE},
+a AS (SELECT 'unigram_records' AS source, corpus, year, cnt FROM u_out WHERE outcome = 'ok'
+      UNION ALL SELECT 'bigram_records', corpus, year, cnt FROM b_out WHERE outcome = 'ok')
+SELECT source, corpus, year, CAST(year - year % 10 AS INTEGER) AS decade, COUNT(*) AS rows,
+       CAST(SUM(cnt) AS BIGINT) AS count
+FROM a GROUP BY source, corpus, year"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH {UNIGRAM_OUTCOMES_CTE}, {BIGRAM_OUTCOMES_CTE}
+SELECT 'unigram_records' AS source, corpus, shard, outcome, COUNT(*) AS rows FROM u_out GROUP BY ALL
+UNION ALL
+SELECT 'bigram_records', corpus, shard, outcome, COUNT(*) FROM b_out GROUP BY ALL"""
+
+DEDUPE_REDELIVERED_RECORDS_SQL = """
+SELECT * FROM (
+  SELECT 'unigram_records' AS source, shard, rec_key, value, corpus, delivered_at FROM unigram_records
+  QUALIFY row_number() OVER (PARTITION BY shard, rec_key
+                             ORDER BY delivered_at DESC, value ASC NULLS LAST) = 1)
+UNION ALL
+SELECT * FROM (
+  SELECT 'bigram_records', shard, rec_key, value, corpus, delivered_at FROM bigram_records
+  QUALIFY row_number() OVER (PARTITION BY shard, rec_key
+                             ORDER BY delivered_at DESC, value ASC NULLS LAST) = 1)"""
+
+
+def _audit(table: str) -> str:
+    return f"""
+SELECT '{table}' AS source, r.shard, COUNT(*) AS rows, COUNT(DISTINCT r.rec_key) AS records,
+       COUNT(*) - COUNT(DISTINCT r.rec_key) AS repeated_rows,
+       (SELECT COUNT(*) FROM (SELECT rec_key FROM {table} x WHERE x.shard = r.shard
+          GROUP BY rec_key HAVING COUNT(DISTINCT coalesce(value, chr(1) || 'null')) > 1))
+         AS changed_records,
+       min(r.delivered_at) AS first_delivery, max(r.delivered_at) AS last_delivery,
+       COUNT(*) FILTER (WHERE r.delivered_at > f.first + INTERVAL 24 HOUR) AS late_rows
+FROM {table} r JOIN (SELECT shard, min(delivered_at) AS first FROM {table} GROUP BY shard) f
+  USING (shard)
+GROUP BY r.shard"""
+
+
+SHARD_DELIVERY_AUDIT_SQL = (
+    _audit("unigram_records") + "\nUNION ALL\n" + _audit("bigram_records")
+)
+
+STOP_LIST_AUDIT_SQL = f"""
+WITH {UNIGRAM_OUTCOMES_CTE},
+e AS (SELECT list_name, {_trim('line')} AS word FROM stop_list_lines),
+s AS (SELECT word, list_sort(list_distinct(list(list_name))) AS lists, COUNT(*) AS entries
+      FROM e WHERE word <> '' AND NOT starts_with(word, '#') GROUP BY word),
+c AS (SELECT word, SUM(cnt) AS s FROM u_out WHERE outcome = 'ok' GROUP BY word)
+SELECT s.word, s.lists, s.entries, CAST(coalesce(c.s, 0) AS BIGINT) AS unigram_count
+FROM s LEFT JOIN c USING (word)"""
+
+SPELLING_VARIANTS_SQL = f"""
+WITH {DECADE_COUNTS_CTE},
+s AS (SELECT corpus, word, SUM(count) AS count FROM wc GROUP BY ALL),
+f AS (SELECT *, lower(nfc_normalize(word)) AS folded FROM s)
+SELECT corpus, folded, COUNT(*) AS spellings, list_sort(list(word)) AS spelling_list,
+       CAST(SUM(count) AS BIGINT) AS count, arg_min(word, (-count, word)) AS top_spelling
+FROM f GROUP BY corpus, folded HAVING COUNT(*) >= 2"""
+
+
+# --- variants of the ranking ---------------------------------------------------
+
+COLLOCATIONS_ALL_YEARS_SQL = f"""
+WITH {DECADE_COUNTS_CTE},
+wa AS (SELECT corpus, word, CAST(SUM(count) AS BIGINT) AS count FROM wc GROUP BY ALL),
+ta AS (SELECT corpus, CAST(SUM(count) AS BIGINT) AS n FROM wa GROUP BY ALL),
+pa AS (SELECT corpus, w1, w2, CAST(SUM(c12) AS BIGINT) AS c12 FROM pc GROUP BY ALL),
+ps AS (
+  SELECT pa.corpus, pa.w1, pa.w2, pa.c12, a.count AS c1, b.count AS c2, t.n FROM pa
+  JOIN wa a ON a.corpus = pa.corpus AND a.word = pa.w1
+  JOIN wa b ON b.corpus = pa.corpus AND b.word = pa.w2
+  JOIN ta t ON t.corpus = pa.corpus WHERE t.n > 0),
+{_scored('ps', 'corpus')}
+SELECT * FROM (
+  SELECT corpus, w1, w2, llr, c12, c1, c2, n,
+         CAST(row_number() OVER (PARTITION BY corpus ORDER BY round(llr, 6) DESC, w1, w2)
+              AS INTEGER) AS rank
+  FROM scored) WHERE rank <= 100"""
+
+COLLOCATIONS_LATEST_DELIVERY_SQL = (
+    "WITH unigram_records AS (SELECT shard, rec_key, value, corpus, delivered_at FROM ("
+    + DEDUPE_REDELIVERED_RECORDS_SQL
+    + ") WHERE source = 'unigram_records'), bigram_records AS (SELECT shard, rec_key, value, "
+    "corpus, delivered_at FROM (" + DEDUPE_REDELIVERED_RECORDS_SQL
+    + ") WHERE source = 'bigram_records')\n" + COLLOCATIONS_BY_DECADE_SQL
+)
+
+RANKED_REPORT_LINES_SQL = f"""
+WITH top AS ({COLLOCATIONS_BY_DECADE_SQL})
+SELECT corpus, decade, rank,
+       row_number() OVER (ORDER BY corpus, decade, rank) AS seq,
+       concat_ws(chr(9), CAST(decade AS VARCHAR), w1, w2, printf('%.6f', llr),
+                 CAST(c12 AS VARCHAR), CAST(c1 AS VARCHAR), CAST(c2 AS VARCHAR),
+                 CAST(n AS VARCHAR)) AS line
+FROM top"""
+
+COLLOCATION_RANK_CHANGES_SQL = f"""
+WITH top AS ({COLLOCATIONS_BY_DECADE_SQL}),
+d AS (SELECT DISTINCT corpus, decade FROM top),
+both_d AS (SELECT a.corpus, a.decade FROM d a JOIN d b ON b.corpus = a.corpus
+           AND b.decade = a.decade + 10),
+x AS (
+  SELECT coalesce(b.corpus, a.corpus) AS corpus, coalesce(b.decade, a.decade - 10) AS decade,
+         coalesce(b.w1, a.w1) AS w1, coalesce(b.w2, a.w2) AS w2,
+         b.rank AS rank_before, a.rank AS rank_after
+  FROM (SELECT * FROM top) b FULL JOIN (SELECT * FROM top) a
+    ON a.corpus = b.corpus AND a.decade = b.decade + 10 AND a.w1 = b.w1 AND a.w2 = b.w2)
+SELECT x.corpus, CAST(x.decade AS INTEGER) AS decade, w1, w2,
+       CASE WHEN rank_before IS NULL THEN 'entered' ELSE 'left' END AS change,
+       rank_before, rank_after
+FROM x JOIN both_d USING (corpus, decade)
+WHERE rank_before IS NULL OR rank_after IS NULL"""
+
+PERSISTENT_COLLOCATIONS_SQL = f"""
+WITH top AS ({COLLOCATIONS_BY_DECADE_SQL})
+SELECT corpus, w1, w2, COUNT(*) AS decades, min(decade) AS first_decade,
+       max(decade) AS last_decade, min(rank) AS best_rank, max(llr) AS max_llr
+FROM top GROUP BY ALL HAVING COUNT(*) >= 3"""
+
+_JUDGED_CTE = r"""
+jv AS (
+  SELECT corpus, regexp_replace(w1, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS w1,
+         regexp_replace(w2, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS w2, verdict
+  FROM pair_judgments),
+judged AS (
+  SELECT corpus, w1, w2,
+         CASE WHEN COUNT(*) FILTER (WHERE verdict = 'good') > COUNT(*) FILTER (WHERE verdict = 'bad')
+              THEN 'good'
+              WHEN COUNT(*) FILTER (WHERE verdict = 'bad') > COUNT(*) FILTER (WHERE verdict = 'good')
+              THEN 'bad' END AS verdict
+  FROM jv GROUP BY ALL)"""
+
+JUDGED_PRECISION_AT_K_SQL = f"""
+WITH top AS ({COLLOCATIONS_BY_DECADE_SQL}), {_JUDGED_CTE},
+c AS (SELECT DISTINCT corpus, w1, w2 FROM top)
+SELECT c.corpus, COUNT(*) AS candidates, COUNT(verdict) AS judged,
+       COUNT(*) FILTER (WHERE verdict = 'good') AS good,
+       CASE WHEN COUNT(verdict) > 0 THEN (COUNT(*) FILTER (WHERE verdict = 'good')) / COUNT(verdict)
+       END AS precision
+FROM c LEFT JOIN judged USING (corpus, w1, w2) GROUP BY c.corpus"""
+
+JUDGED_PAIR_SCORES_SQL = f"""
+WITH s AS ({SCORE_ALL_PAIRS_SQL}), top AS ({COLLOCATIONS_BY_DECADE_SQL}), {_JUDGED_CTE}
+SELECT j.corpus, j.w1, j.w2, j.verdict, s.decade, s.llr, s.c12, top.rank
+FROM judged j
+LEFT JOIN s ON s.corpus = j.corpus AND s.w1 = j.w1 AND s.w2 = j.w2
+LEFT JOIN top ON top.corpus = s.corpus AND top.decade = s.decade AND top.w1 = s.w1
+              AND top.w2 = s.w2"""
+
+LLR_THRESHOLD_FIT_SQL = f"""
+WITH s AS ({SCORE_ALL_PAIRS_SQL}), {_JUDGED_CTE},
+p AS (SELECT j.corpus, j.w1, j.w2, j.verdict, max(s.llr) AS score FROM judged j
+      JOIN s ON s.corpus = j.corpus AND s.w1 = j.w1 AND s.w2 = j.w2
+      WHERE j.verdict IS NOT NULL GROUP BY ALL),
+t AS (SELECT DISTINCT corpus, score AS t FROM p),
+acc AS (
+  SELECT t.corpus, t.t,
+         COUNT(*) FILTER (WHERE (p.score >= t.t) = (p.verdict = 'good')) AS rightn,
+         COUNT(*) AS pairs, COUNT(*) FILTER (WHERE p.verdict = 'good') AS good
+  FROM t JOIN p USING (corpus) GROUP BY ALL)
+SELECT corpus, t AS threshold, rightn / pairs AS accuracy, pairs, good FROM acc
+QUALIFY row_number() OVER (PARTITION BY corpus ORDER BY rightn DESC, t) = 1"""

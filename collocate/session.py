@@ -55,3 +55,12 @@ def fresh_state_dir(spark: SparkSession, job: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
