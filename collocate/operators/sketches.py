@@ -1,0 +1,76 @@
+"""Count-min sketches built and queried with DataFrame operations.
+
+A count-min sketch with ``depth`` rows of ``width`` counters estimates the
+total weight of any item by hashing it once per row and taking the smallest
+counter it lands in.  Estimates never fall below the truth, and with
+``width = ceil(e / eps)`` and ``depth = ceil(ln(1 / delta))`` each estimate
+exceeds the truth by at most ``eps`` times the total weight with
+probability at least ``1 - delta`` (Cormode and Muthukrishnan, "An Improved
+Data Stream Summary: The Count-Min Sketch and its Applications", 2005).
+
+The sketch is a table of ``depth * width`` rows, built by one grouped sum
+whose partial step folds every task's items into at most that many rows
+before the shuffle; its size is fixed by the parameters, not by the data,
+so broadcasting it is safe.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class SketchShape:
+    width: int
+    depth: int
+
+    @staticmethod
+    def for_error(eps: float, delta: float) -> SketchShape:
+        return SketchShape(width=math.ceil(math.e / eps), depth=math.ceil(math.log(1 / delta)))
+
+
+def _buckets(items: Sequence[str], shape: SketchShape) -> Column:
+    """Array of (row, bucket) structs: the item's counter in every row."""
+    cols = [F.col(c) for c in items]
+    return F.array(*[
+        F.struct(
+            F.lit(r).alias("row"),
+            F.pmod(F.xxhash64(F.lit(r), *cols), F.lit(shape.width)).alias("bucket"),
+        )
+        for r in range(shape.depth)
+    ])
+
+
+def build_sketch(df: DataFrame, items: Sequence[str], weight: str | None,
+                 shape: SketchShape, group: Sequence[str] = ()) -> DataFrame:
+    """``*group, row, bucket, total``: the sketch counters (one sketch per group)."""
+    w = F.col(weight) if weight else F.lit(1).cast("bigint")
+    return (
+        df.select(*group, w.alias("_w"), F.explode(_buckets(items, shape)).alias("_b"))
+        .groupBy(*group, F.col("_b.row").alias("row"), F.col("_b.bucket").alias("bucket"))
+        .agg(F.sum("_w").alias("total"))
+    )
+
+
+def estimate(df: DataFrame, items: Sequence[str], sketch: DataFrame, shape: SketchShape,
+             group: Sequence[str] = ()) -> DataFrame:
+    """``df`` plus ``estimate``: the smallest counter over the sketch's rows.
+
+    Each distinct key of ``df`` looks up ``depth`` counters through an
+    equi-join with the broadcast sketch, then takes their minimum.
+    """
+    keyed = df.select(*group, *items).distinct()
+    probes = keyed.select(*group, *items, F.explode(_buckets(items, shape)).alias("_b")).select(
+        *group, *items, F.col("_b.row").alias("row"), F.col("_b.bucket").alias("bucket")
+    )
+    est = (
+        probes.join(F.broadcast(sketch), [*group, "row", "bucket"], "left")
+        .groupBy(*group, *items)
+        .agg(F.min(F.coalesce(F.col("total"), F.lit(0))).alias("estimate"))
+    )
+    return df.join(est, [*group, *items])
