@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from collocate.operators.joins import bounded_broadcast
 
 
 def drop_stopword_pairs(pairs: DataFrame, stop: DataFrame) -> DataFrame:
     """Remove every pair whose ``w1`` or ``w2`` equals a stop word exactly.
 
-    Two left-anti joins against the (size-checked, broadcast) stop set: no
-    shuffle of the pairs, and the filter runs before any aggregation.
+    Two left-anti joins against the stop set, which the caller has checked
+    and marked for broadcast (see ``require_words``): no shuffle of the
+    pairs, and the filter runs before any aggregation.
     """
-    side = bounded_broadcast(stop.select("word"))
+    side = stop.select("word")
     return (
         pairs.join(side.withColumnRenamed("word", "w1"), "w1", "left_anti")
         .join(side.withColumnRenamed("word", "w2"), "w2", "left_anti")
@@ -25,7 +25,7 @@ def is_stopword_pair(pairs: DataFrame, stop: DataFrame) -> DataFrame:
     """``pairs`` with a boolean ``stopped``: w1 or w2 is a stop word."""
     from pyspark.sql import functions as F
 
-    side = bounded_broadcast(stop.select("word"))
+    side = stop.select("word")
     s1 = side.select(F.col("word").alias("w1"), F.lit(True).alias("_s1"))
     s2 = side.select(F.col("word").alias("w2"), F.lit(True).alias("_s2"))
     return (

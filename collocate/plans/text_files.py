@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collocate.functions.text import body_lines, line_tokens
-from collocate.tables import DOCUMENTS, TEXT_FILES, read_table
+from collocate.tables import DOCUMENTS, TEXT_FILES, read_table, spread
 
 # White space inside a line, as a character class.
 LINE_WS_CLASS = r"[ \t\x0B\f]"
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TEXT_FILES)
+    return spread(read_table(spark, data_dir, TEXT_FILES).select("path", "body", "modified_at"))
 
 
 def tokens_of(df: DataFrame, body: str) -> DataFrame:
@@ -42,7 +42,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count rules applied to every document text (copies count every time)."""
-    docs = read_table(spark, data_dir, DOCUMENTS).select("text").filter(F.col("text").isNotNull())
+    docs = spread(read_table(spark, data_dir, DOCUMENTS).select("text")).filter(F.col("text").isNotNull())
     return count_tokens(tokens_of(docs, "text"))
 
 

@@ -25,7 +25,7 @@ from collocate.functions.text import (
     parse_long,
     split_fields,
 )
-from collocate.tables import BIGRAM_RECORDS, UNIGRAM_RECORDS, read_table
+from collocate.tables import BIGRAM_RECORDS, UNIGRAM_RECORDS, read_table, spread
 
 DELIVERY_COLUMNS = ["shard", "rec_key", "corpus", "delivered_at"]
 RAW_COLUMNS = ["shard", "rec_key", "value", "corpus", "delivered_at"]
@@ -47,6 +47,18 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return expr.otherwise(F.lit(OUTCOME_OK))
 
 
+def parse_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Evaluate ``fields`` once per row and add them as columns.
+
+    The fields go through a one-element ``inline`` generator.  A filter on
+    them (such as ``outcome = 'ok'``) cannot be pushed beneath a generator,
+    so Catalyst does not copy the parsing expressions into the filter: each
+    record is split and parsed exactly once, after the scan was spread.
+    """
+    struct = F.struct(*[v.alias(k) for k, v in fields.items()])
+    return df.select(*keep, F.inline(F.array(struct)))
+
+
 def classify_unigrams(raw: DataFrame) -> DataFrame:
     """Raw unigram rows plus ``word``, ``year``, ``count`` and ``outcome``.
 
@@ -54,47 +66,41 @@ def classify_unigrams(raw: DataFrame) -> DataFrame:
     meaningful only for ``ok`` rows.
     """
     parts = split_fields(F.col("value"), WS_RUN)
-    df = raw.select(
-        *RAW_COLUMNS,
-        field_count(parts).alias("_nf"),
-        field(parts, 0).alias("word"),
-        parse_int(field(parts, 1)).alias("year"),
-        parse_long(field(parts, 2)).alias("count"),
-    )
+    nf = field_count(parts)
+    year = parse_int(field(parts, 1))
+    count = parse_long(field(parts, 2))
     outcome = _reason(
         [
             (F.col("value").isNull(), REASON_NULL),
-            (F.col("_nf") < 3, REASON_FIELDS),
-            (F.col("year").isNull(), REASON_YEAR),
-            (F.col("count").isNull(), REASON_COUNT),
+            (nf < 3, REASON_FIELDS),
+            (year.isNull(), REASON_YEAR),
+            (count.isNull(), REASON_COUNT),
         ]
     )
-    return df.withColumn("outcome", outcome).drop("_nf")
+    return parse_once(raw, RAW_COLUMNS, {
+        "word": field(parts, 0), "year": year, "count": count, "outcome": outcome,
+    })
 
 
 def classify_bigrams(raw: DataFrame) -> DataFrame:
     """Raw bigram rows plus ``w1``, ``w2``, ``year``, ``count`` and ``outcome``."""
     parts = split_fields(java_trim("value"), "\t")
     words = split_fields(java_trim(field(parts, 0)), WS_RUN)
-    df = raw.select(
-        *RAW_COLUMNS,
-        F.size(parts).alias("_nf"),
-        F.size(words).alias("_nw"),
-        field(words, 0).alias("w1"),
-        field(words, 1).alias("w2"),
-        parse_int(java_trim(field(parts, 1))).alias("year"),
-        parse_long(java_trim(field(parts, 2))).alias("count"),
-    )
+    year = parse_int(java_trim(field(parts, 1)))
+    count = parse_long(java_trim(field(parts, 2)))
     outcome = _reason(
         [
             (F.col("value").isNull(), REASON_NULL),
-            (F.col("_nf") < 3, REASON_FIELDS),
-            (F.col("_nw") != 2, REASON_WORDS),
-            (F.col("year").isNull(), REASON_YEAR),
-            (F.col("count").isNull(), REASON_COUNT),
+            (F.size(parts) < 3, REASON_FIELDS),
+            (F.size(words) != 2, REASON_WORDS),
+            (year.isNull(), REASON_YEAR),
+            (count.isNull(), REASON_COUNT),
         ]
     )
-    return df.withColumn("outcome", outcome).drop("_nf", "_nw")
+    return parse_once(raw, RAW_COLUMNS, {
+        "w1": field(words, 0), "w2": field(words, 1), "year": year, "count": count,
+        "outcome": outcome,
+    })
 
 
 def parse_unigrams(raw: DataFrame) -> DataFrame:
@@ -148,8 +154,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def raw_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, UNIGRAM_RECORDS).select(*RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, UNIGRAM_RECORDS).select(*RAW_COLUMNS))
 
 
 def raw_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, BIGRAM_RECORDS).select(*RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, BIGRAM_RECORDS).select(*RAW_COLUMNS))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.functions.text import java_trim
+from collocate.operators.joins import BROADCAST_MAX_ROWS
 from collocate.tables import STOP_LIST_LINES, read_table
 
 
@@ -38,15 +39,18 @@ def stop_words_from_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return stop_words_from_lines(spark.read.text(paths), "value")
 
 
-def require_words(stop: DataFrame) -> DataFrame:
-    """Fail fast when a stop list would filter nothing.
+def require_words(stop: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Fail fast when a stop list would filter nothing; mark it for broadcast.
 
     An empty set usually means a wrong path or an unreadable file; running on
-    would silently keep every stop-word pair.
+    would silently keep every stop-word pair.  The same single count proves
+    the set small enough to broadcast; a larger one is left to a shuffled
+    join.
     """
-    if stop.isEmpty():
+    seen = stop.limit(max_broadcast_rows + 1).count()
+    if seen == 0:
         raise EmptyStopListError("the stop lists give no word")
-    return stop
+    return F.broadcast(stop) if seen <= max_broadcast_rows else stop
 
 
 def stop_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
