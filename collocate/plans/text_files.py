@@ -81,9 +81,8 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_folder(files: DataFrame) -> DataFrame:
     """Text files with ``folder`` (path up to the last ``/``), markers left out."""
-    files = text_files(spark, data_dir)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     return files.filter(~(name.startswith("_") | name.startswith("."))).withColumn("folder", folder)
@@ -92,12 +91,26 @@ def _folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's files merged into one sequence of whole lines, in path order.
 
-    Columns: folder, line_no (1-based in the merged sequence), line.  Line
-    numbers are the file's offset plus the line's position in the file; the
-    offsets are a running sum over one small row per file, so the lines
+    Columns: folder, line_no (1-based in the merged sequence), line.
+    """
+    return compact(text_files(spark, data_dir))
+
+
+def compact_folder(spark: SparkSession, in_dir: str, out_dir: str) -> None:
+    """Merge the small text files under ``in_dir``: one file per folder in ``out_dir``."""
+    from collocate.sources.files import read_text_files
+
+    write_compacted(compact(read_text_files(spark, in_dir)), out_dir)
+
+
+def compact(files: DataFrame) -> DataFrame:
+    """Merged lines of a table of files (``path, body``) per folder.
+
+    Line numbers are the file's offset plus the line's position in the file;
+    the offsets are a running sum over one small row per file, so the lines
     themselves are never sorted as one group.
     """
-    files = _folder_files(spark, data_dir).withColumn("_lines", body_lines("body"))
+    files = with_folder(files).withColumn("_lines", body_lines("body"))
     sizes = files.select("folder", "path", F.size("_lines").alias("_n"))
     before = (
         Window.partitionBy("folder")
