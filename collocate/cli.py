@@ -64,6 +64,8 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "collocations_all_years": (collocations.collocations_all_years,
                                _ranked_text(["corpus", "rank"])),
     "score_all_pairs": (collocations.score_all_pairs, _partitioned_parquet("corpus", "decade")),
+    "association_measures": (collocations.association_measures,
+                             _partitioned_parquet("corpus", "decade")),
     "inconsistent_pairs": (collocations.inconsistent_pairs, _parquet),
     "unmatched_pairs": (collocations.unmatched_pairs, _parquet),
     "ranked_report_lines": (collocations.ranked_report_lines, collocations.write_report_files),

@@ -109,3 +109,27 @@ def with_llr(df: DataFrame, c12: str = "c12", c1: str = "c1", c2: str = "c2",
     total = 2.0 * (t1 + t2 + t3 + t4)
     value = F.when(nd == 0, F.lit(0.0)).otherwise(F.greatest(total, F.lit(0.0)) + F.lit(0.0))
     return staged.withColumn(out, value).drop(*tmp)
+
+
+def other_measures(c12: Column, c1: Column, c2: Column, n: Column) -> dict[str, Column]:
+    """Classic association measures of a pair, for comparison with the llr.
+
+    ``pmi`` (log2 of observed over expected pair count), ``t_score``
+    ((c12 - e11) / sqrt(c12)), ``dice`` (2 c12 / (c1 + c2)) and
+    ``chi_square`` (Pearson's statistic of the 2x2 table).  Each is NULL
+    where it is undefined (a zero count or margin).  Manning and Schütze,
+    "Foundations of Statistical Natural Language Processing", ch. 5.
+    """
+    o11 = c12.cast("double")
+    o12 = (c1 - c12).cast("double")
+    o21 = (c2 - c12).cast("double")
+    o22 = (n - c1 - c2 + c12).cast("double")
+    nd, c1d, c2d = n.cast("double"), c1.cast("double"), c2.cast("double")
+    e11 = c1d * c2d / F.when(nd != 0, nd)
+    margins = (o11 + o12) * (o11 + o21) * (o12 + o22) * (o21 + o22)
+    return {
+        "pmi": F.when((o11 > 0) & (e11 > 0), F.log2(o11 / e11)),
+        "t_score": F.when(o11 > 0, (o11 - e11) / F.sqrt(o11)),
+        "dice": F.when(c1d + c2d > 0, 2 * o11 / (c1d + c2d)),
+        "chi_square": F.when(margins > 0, nd * F.pow(o11 * o22 - o12 * o21, 2) / margins),
+    }

@@ -227,3 +227,21 @@ def write_report_files(lines: DataFrame, path: str) -> None:
         .partitionBy("corpus")
         .text(path)
     )
+
+
+def association_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored pair with llr, PMI, t-score, Dice and chi-square side by side.
+
+    The same pairs, counts and drop rules as :func:`score_all_pairs`; the
+    other measures show how the llr ranking compares with rankings that
+    favour rare pairs (PMI) or frequent ones (t-score).  Columns: corpus,
+    decade, w1, w2, c12, c1, c2, n, llr, pmi, t_score, dice, chi_square.
+    """
+    from collocate.functions.score import other_measures
+
+    scored = score_all_pairs(spark, data_dir)
+    c12, c1, c2, n = (F.col(c) for c in STATS_COLUMNS)
+    return scored.withColumns(other_measures(c12, c1, c2, n)).select(
+        "corpus", "decade", "w1", "w2", *STATS_COLUMNS, "llr", "pmi", "t_score", "dice",
+        "chi_square",
+    )

@@ -78,3 +78,27 @@ def test_scales_with_the_counts(spark):
     base = (30, 50, 40, 1000)
     got = _scores(spark, [base, tuple(3 * x for x in base)])
     assert math.isclose(got[1][4], 3 * got[0][4], rel_tol=1e-12)
+
+
+def test_other_measures_against_formulas(spark):
+    from collocate.functions.score import other_measures
+
+    rows = [(30, 50, 40, 1000), (0, 50, 40, 1000), (10, 10, 10, 100), (5, 5, 5, 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    cols = other_measures(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n"))
+    got = df.withColumns(cols).collect()
+    for r in got:
+        c12, c1, c2, n = r.c12, r.c1, r.c2, r.n
+        e11 = c1 * c2 / n
+        o = [c12, c1 - c12, c2 - c12, n - c1 - c2 + c12]
+        margins = (o[0] + o[1]) * (o[0] + o[2]) * (o[1] + o[3]) * (o[2] + o[3])
+        assert (r.pmi is None) == (c12 == 0)
+        if c12 > 0:
+            assert math.isclose(r.pmi, math.log2(c12 / e11), rel_tol=1e-12, abs_tol=1e-12)
+            assert math.isclose(r.t_score, (c12 - e11) / math.sqrt(c12), rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(r.dice, 2 * c12 / (c1 + c2), rel_tol=1e-12)
+        if margins:
+            chi = n * (o[0] * o[3] - o[1] * o[2]) ** 2 / margins
+            assert math.isclose(r.chi_square, chi, rel_tol=1e-12)
+        else:
+            assert r.chi_square is None
