@@ -42,3 +42,13 @@ def counts_with_totals(counts: DataFrame, group: Sequence[str]) -> DataFrame:
         F.lit(True).alias("is_total"),
     )
     return words.unionByName(totals)
+
+
+def split_total_rows(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Separate a table of word and total rows into word counts and totals.
+
+    Returns ``(*group, word, count)`` and ``(*group, n)``.
+    """
+    words = rows.filter(~F.col("is_total")).select(*group, "word", "count")
+    totals = rows.filter(F.col("is_total")).select(*group, F.col("count").alias("n"))
+    return words, totals
