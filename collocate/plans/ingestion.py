@@ -54,6 +54,44 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_ingested(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Parse both raw tables once and write the typed rows and the quarantine.
+
+    One pass over each raw table writes ``<out_dir>/unigrams``,
+    ``<out_dir>/bigrams`` and ``<out_dir>/quarantine`` as one Parquet
+    dataset partitioned by ``part``, so the three tables sit next to each
+    other and each is read back by partition pruning.
+    """
+    u = records.classify_unigrams(records.raw_unigrams(spark, data_dir))
+    b = records.classify_bigrams(records.raw_bigrams(spark, data_dir))
+    none = F.lit(None).cast("string")
+    ok = F.col("outcome") == records.OUTCOME_OK
+    rows = u.select(
+        F.lit(UNIGRAM_RECORDS).alias("source"), *records.RAW_COLUMNS, "word",
+        none.alias("w1"), none.alias("w2"), "year", "count", "outcome",
+    ).unionByName(b.select(
+        F.lit(BIGRAM_RECORDS).alias("source"), *records.RAW_COLUMNS, none.alias("word"),
+        "w1", "w2", "year", "count", "outcome",
+    ))
+    part = (
+        F.when(~ok, F.lit("quarantine"))
+        .when(F.col("source") == UNIGRAM_RECORDS, F.lit("unigrams"))
+        .otherwise(F.lit("bigrams"))
+    )
+    rows.withColumn("part", part).write.mode("errorifexists").partitionBy("part").parquet(out_dir)
+
+
+def read_ingested(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """One of the tables written by :func:`write_ingested`, in its own columns."""
+    df = spark.read.parquet(out_dir).filter(F.col("part") == part)
+    if part == "unigrams":
+        return df.select(*records.DELIVERY_COLUMNS, "word", "year", "count")
+    if part == "bigrams":
+        return df.select(*records.DELIVERY_COLUMNS, "w1", "w2", "year", "count")
+    return df.select("source", "shard", "rec_key", "corpus", "delivered_at", "value",
+                     F.col("outcome").alias("reason"))
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source, corpus, shard and outcome (``ok`` or a reason)."""
     return _outcomes(spark, data_dir).groupBy("source", "corpus", "shard", "outcome").agg(
