@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from collocate.plans import (
     approximate,
     collocations,
-    documents,
     ingestion,
     judgments,
     profiles,
@@ -107,8 +106,6 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "tokenize_text_files": (text_files.tokenize_text_files, _parquet),
     "file_line_stats": (text_files.file_line_stats, _parquet),
     "compact_text_files": (text_files.compact_text_files, text_files.write_compacted),
-    "collocations_from_documents": (documents.collocations_from_documents,
-                                    _ranked_text(["decade", "rank"])),
     "collocation_rank_changes": (trends.collocation_rank_changes, _parquet),
     "persistent_collocations": (trends.persistent_collocations, _parquet),
     "collocation_word_components": (trends.collocation_word_components, _parquet),

@@ -356,32 +356,7 @@ WITH f AS (
 l AS (SELECT folder, path, unnest(ls) AS line, unnest(generate_series(1, len(ls))) AS i FROM f)
 SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY path, i) AS line_no, line FROM l"""
 
-COLLOCATIONS_FROM_DOCUMENTS_SQL = r"""
-WITH l AS (
-  SELECT 1960 + doc_id % 50 - (1960 + doc_id % 50) % 10 AS decade,
-         unnest(string_split(text, chr(10))) AS line
-  FROM documents WHERE text IS NOT NULL),
-t AS (SELECT decade, regexp_extract_all(line, '[^ \t\n\v\f\r]+') AS ts FROM l),
-u AS (SELECT decade, unnest(ts) AS word FROM t),
-b AS (SELECT decade, unnest(ts[1:len(ts) - 1]) AS w1, unnest(ts[2:]) AS w2 FROM t WHERE len(ts) >= 2),
-stop AS (SELECT unnest(['the', 'of', 'and', 'to', 'a', 'in', 'is', 'that', 'for', 'it', 'de',
-  'la', 'le', 'et', 'les', 'des', 'en', 'que', 'el', 'y', 'los', 'der', 'die', 'und', 'den',
-  'von', '|']) AS word),
-wc AS (SELECT decade, word, CAST(COUNT(*) AS BIGINT) AS count FROM u GROUP BY ALL),
-tot AS (SELECT decade, CAST(SUM(count) AS BIGINT) AS n FROM wc GROUP BY ALL),
-pc AS (SELECT decade, w1, w2, CAST(COUNT(*) AS BIGINT) AS c12 FROM b
-       WHERE w1 NOT IN (SELECT word FROM stop) AND w2 NOT IN (SELECT word FROM stop) GROUP BY ALL),
-ps AS (
-  SELECT pc.decade, pc.w1, pc.w2, pc.c12, a.count AS c1, c.count AS c2, t.n FROM pc
-  JOIN wc a ON a.decade = pc.decade AND a.word = pc.w1
-  JOIN wc c ON c.decade = pc.decade AND c.word = pc.w2
-  JOIN tot t ON t.decade = pc.decade WHERE t.n > 0),
-""" + _scored("ps", "decade") + """
-SELECT * FROM (
-  SELECT CAST(decade AS INTEGER) AS decade, w1, w2, llr, c12, c1, c2, n,
-         CAST(row_number() OVER (PARTITION BY decade ORDER BY round(llr, 6) DESC, w1, w2)
-              AS INTEGER) AS rank
-  FROM scored) WHERE rank <= 100"""
+
 
 
 # --- profiles and audits -----------------------------------------------------
