@@ -15,6 +15,22 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings for corpora of many terabytes on a large cluster.  Shuffles start
+# with many partitions and adaptive execution merges them to about 256 MB;
+# a partition five times the median and over 512 MB counts as skewed and is
+# split (a comma heading a tenth of all pairs, a decade holding most years).
+# Run-time broadcasts stay bounded by the measured 64 MB threshold.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "collocate", **conf: str) -> SparkSession:
     """Get or create a session with adaptive execution and UTC time.
