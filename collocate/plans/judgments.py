@@ -10,6 +10,10 @@ judged keys before anything else is done with them.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -189,12 +193,8 @@ def training_rows(scored: DataFrame, judged: DataFrame) -> DataFrame:
     return pair_features(rows).withColumn("label", (F.col("verdict") == GOOD).cast("double"))
 
 
-def train_classifier(training: DataFrame, seed: int = 7):
+def train_classifier(training: DataFrame) -> PipelineModel:
     """Fit a scaled logistic regression on :data:`FEATURES` (Spark ML)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -204,10 +204,8 @@ def train_classifier(training: DataFrame, seed: int = 7):
     return pipeline.fit(training)
 
 
-def predict(model, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``p_good`` and ``predicted`` (good or bad) to scored pairs."""
-    from pyspark.ml.functions import vector_to_array
-
     out = model.transform(pair_features(rows))
     p_good = vector_to_array("probability")[1]
     return out.withColumn("p_good", p_good).withColumn(

@@ -66,13 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def fresh_state_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    import uuid
-
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
     root = checkpoint_root(spark)
