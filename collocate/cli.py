@@ -65,6 +65,7 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "score_all_pairs": (collocations.score_all_pairs, _partitioned_parquet("corpus", "decade")),
     "association_measures": (collocations.association_measures,
                              _partitioned_parquet("corpus", "decade")),
+    "collocation_decade_shift": (collocations.collocation_decade_shift, _parquet),
     "inconsistent_pairs": (collocations.inconsistent_pairs, _parquet),
     "unmatched_pairs": (collocations.unmatched_pairs, _parquet),
     "ranked_report_lines": (collocations.ranked_report_lines, collocations.write_report_files),

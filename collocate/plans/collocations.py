@@ -242,3 +242,22 @@ def association_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "corpus", "decade", "w1", "w2", *STATS_COLUMNS, "llr", "pmi", "t_score", "dice",
         "chi_square",
     )
+
+
+def collocation_decade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pair's llr changes from one decade to the next.
+
+    One row per corpus, decade d and pair scored in both d and d + 10 (a gap
+    decade is not bridged): llr_before, llr_after and change = after -
+    before, so rising and fading collocations can be ranked.  The scored
+    table is joined with itself shifted by one decade, on the full pair key.
+    Columns: corpus, decade, w1, w2, llr_before, llr_after, change.
+    """
+    scored = score_all_pairs(spark, data_dir)
+    key = ["corpus", "decade", "w1", "w2"]
+    before = scored.select(*key, F.col("llr").alias("llr_before"))
+    after = scored.select("corpus", (F.col("decade") - 10).alias("decade"), "w1", "w2",
+                          F.col("llr").alias("llr_after"))
+    return before.join(after, key).select(
+        *key, "llr_before", "llr_after", (F.col("llr_after") - F.col("llr_before")).alias("change")
+    )

@@ -629,3 +629,10 @@ acc AS (
   FROM t JOIN p USING (corpus) GROUP BY ALL)
 SELECT corpus, t AS threshold, rightn / pairs AS accuracy, pairs, good FROM acc
 QUALIFY row_number() OVER (PARTITION BY corpus ORDER BY rightn DESC, t) = 1"""
+
+COLLOCATION_DECADE_SHIFT_SQL = f"""
+WITH s AS ({SCORE_ALL_PAIRS_SQL})
+SELECT a.corpus, a.decade, a.w1, a.w2, a.llr AS llr_before, b.llr AS llr_after,
+       b.llr - a.llr AS change
+FROM s a JOIN s b ON b.corpus = a.corpus AND b.decade = a.decade + 10 AND b.w1 = a.w1
+                 AND b.w2 = a.w2"""
