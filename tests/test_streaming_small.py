@@ -101,3 +101,18 @@ def test_stream_word_count_counts_each_file_once(spark, scratch_dir):
     for _ in range(2):
         got = {r.word: r["count"] for r in counts.stream_word_count(spark, d).collect()}
         assert got == {"": 2, "to": 2, "be": 2, "or": 1, "To": 1, "be,": 1}
+
+
+def test_many_micro_batches_and_snapshots(spark, scratch_dir, monkeypatch):
+    rows = [(f"eng-1gram-{i:06d}", j, f"w{j % 7}\t{1900 + 3 * j}\t{j}", "eng", _day(i))
+            for i in range(6) for j in range(20)]
+    path = os.path.join(scratch_dir, "unigram_records.parquet")
+    spark.createDataFrame(rows, SCHEMA).repartition(6, "shard").write.parquet(path)
+    monkeypatch.setattr(counts, "SNAPSHOT_EVERY", 2)
+    got = counts.stream_decade_counts(spark, scratch_dir, max_files_per_trigger=1)
+    want = profiles.unigram_decade_job(spark, scratch_dir)
+    assert _rows(got.fillna("", ["word"])) == _rows(want.fillna("", ["word"]))
+    state = counts.job_state_dir(spark, "stream_decade_counts", scratch_dir)
+    assert os.path.isdir(os.path.join(state, "snapshots"))
+    again = counts.stream_decade_counts(spark, scratch_dir, max_files_per_trigger=1)
+    assert _rows(again.fillna("", ["word"])) == _rows(want.fillna("", ["word"]))
