@@ -23,7 +23,6 @@ from collocate.streaming.common import (
     job_state_dir,
     new_attempt,
     one_attempt_per,
-    read_committed,
     read_table_stream,
     run_available,
 )
@@ -70,7 +69,7 @@ def current_sums(spark: SparkSession, state_dir: str, keys: list[str], schema: s
                   if c.split(" ")[0] not in (*keys, "batch_id", "attempt")]
     snaps = committed_attempts(spark, snapshots)
     upto = max((_batch_number(p, "upto") for p in snaps), default=-1)
-    changed = one_attempt_per(read_committed(spark, sums, schema), "batch_id").filter(
+    changed = one_attempt_per(spark, sums, "batch_id", schema).filter(
         F.col("batch_id") > upto
     )
     rows = changed.select(*keys, *value_cols, "batch_id")

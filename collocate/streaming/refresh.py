@@ -22,7 +22,6 @@ from collocate.streaming.common import (
     job_state_dir,
     new_attempt,
     one_attempt_per,
-    read_committed,
     read_table_stream,
     run_available,
 )
@@ -51,7 +50,7 @@ def received_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, published: str) -> DataFrame:
     """Rows of the newest committed version of the published ranking."""
-    versions = one_attempt_per(read_committed(spark, published, RANKED_SCHEMA), "version")
+    versions = one_attempt_per(spark, published, "version", RANKED_SCHEMA)
     newest = versions.agg(F.max("version").alias("version"))
     return versions.join(newest, "version").select(*RANKED_COLUMNS)
 
@@ -63,7 +62,7 @@ def _refresh(spark: SparkSession, stop: DataFrame, state_dir: str):
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(new_attempt(received_root, batch_id=batch_id))
         touched = batch.select("corpus", "decade").distinct()
-        rows = one_attempt_per(read_committed(spark, received_root, RECEIVED_SCHEMA), "batch_id")
+        rows = one_attempt_per(spark, received_root, "batch_id", RECEIVED_SCHEMA)
         rows = rows.join(touched, ["corpus", "decade"], "left_semi")
         inputs = NgramInputs(
             unigrams=rows.filter(F.col("kind") == "unigram").select("corpus", "decade", "word", "count"),

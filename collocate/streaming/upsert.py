@@ -26,16 +26,21 @@ from collocate.streaming.common import (
     job_state_dir,
     new_attempt,
     one_attempt_per,
-    read_committed,
 )
 
 BATCH_DAYS = 7
+SHARD_BUCKETS = 32
 RECORD_SCHEMA = ("shard string, rec_key bigint, value string, corpus string, "
-                 "delivered_at timestamp, batch int, attempt string")
+                 "delivered_at timestamp, batch int, attempt string, bucket int")
 DELTA_SCHEMA = ("corpus string, decade int, word string, count bigint, records bigint, "
                 "batch int, attempt string")
 
 
+def shard_bucket(shard: str = "shard"):
+    """Storage bucket of a shard's record versions."""
+    return F.pmod(F.xxhash64(F.col(shard)), F.lit(SHARD_BUCKETS)).cast("int")
+
+
 def batch_of(delivered_at: str = "delivered_at", days: int = BATCH_DAYS):
     """Batch number of a delivery time: whole windows of ``days`` since 1970."""
     return F.floor(F.unix_seconds(F.col(delivered_at)) / (86400 * days)).cast("int")
@@ -52,14 +57,20 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, state_dir
     rec_root = f"{state_dir}/records"
     delta_root = f"{state_dir}/deltas"
     keys = raw_batch.select("shard", "rec_key").distinct()
-    earlier = one_attempt_per(read_committed(spark, rec_root, RECORD_SCHEMA), "batch").filter(
-        F.col("batch") < batch
+    # Record versions are stored in shard buckets; a batch re-reads only the
+    # buckets of its own shards (re-deliveries come shard by shard).  The
+    # bucket list has at most SHARD_BUCKETS entries.
+    touched = [r[0] for r in raw_batch.select(shard_bucket().alias("b")).distinct().collect()]
+    earlier = one_attempt_per(spark, rec_root, "batch", RECORD_SCHEMA).filter(
+        (F.col("batch") < batch) & F.col("bucket").isin(touched)
     )
     current = records.latest_versions(
         earlier.select(*records.RAW_COLUMNS).join(keys, ["shard", "rec_key"], "left_semi")
     )
     newest = records.latest_versions(current.unionByName(raw_batch.select(*records.RAW_COLUMNS)))
-    newest.write.mode("errorifexists").parquet(new_attempt(rec_root, batch=batch))
+    newest.withColumn("bucket", shard_bucket()).write.mode("errorifexists").partitionBy(
+        "bucket"
+    ).parquet(new_attempt(rec_root, batch=batch))
     written = spark.read.parquet(committed_attempts(spark, f"{rec_root}/batch={batch}")[0])
     deltas = (
         _signed_counts(written, 1)
@@ -96,7 +107,7 @@ def upsert_counts(spark: SparkSession, raw: DataFrame, state_dir: str,
 
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Word rows and totals from the sum of all committed count deltas."""
-    deltas = one_attempt_per(read_committed(spark, f"{state_dir}/deltas", DELTA_SCHEMA), "batch")
+    deltas = one_attempt_per(spark, f"{state_dir}/deltas", "batch", DELTA_SCHEMA)
     words = (
         deltas.groupBy("corpus", "decade", "word")
         .agg(F.sum("count").alias("count"), F.sum("records").alias("records"))
