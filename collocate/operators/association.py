@@ -2,10 +2,11 @@
 
 A pair's statistics come from three equi-joins: the first word's count on
 ``(*group, w1)``, the second word's on ``(*group, w2)`` and the slice total
-on ``group``.  The word-count side has one row per key, so a hot first word
-(a comma heading a tenth of all pairs) only makes one big partition of the
-pair side, which adaptive execution splits; the totals side has one row per
-slice and becomes a broadcast at run time.
+on ``group``.  A hot word (a comma heading a tenth of all pairs) would put
+all its pairs into one partition of a shuffled join, so the pairs of each
+slice's most frequent words join a broadcast of those few word rows instead
+and never move; only the remaining pairs are shuffled.  The totals side has
+one row per slice and becomes a broadcast at run time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.functions.score import cells, cells_non_negative, with_llr
+from collocate.operators.ranking import top_k
 
 # Why a pair cannot be scored, in the order the checks apply.
 NO_W1 = "no_w1"
@@ -30,15 +32,45 @@ def _word_side(counts: DataFrame, group: Sequence[str], word: str, count: str) -
     return counts.select(*group, F.col("word").alias(word), F.col("count").alias(count))
 
 
+# Words per slice joined by broadcast; a word heading or ending a large
+# share of all pairs is always among the most frequent words of its slice.
+HOT_WORDS_PER_SLICE = 100
+
+
+def hot_words(counts: DataFrame, group: Sequence[str], k: int = HOT_WORDS_PER_SLICE) -> DataFrame:
+    """The ``k`` most frequent words of each slice (at most ``k`` rows per slice)."""
+    order = [F.col("count").desc(), F.col("word").asc()]
+    return top_k(counts, group, order, k, "_hot").drop("_hot")
+
+
+def _attach(pairs: DataFrame, counts: DataFrame, group: Sequence[str], word: str,
+            count: str, side_filter=None) -> DataFrame:
+    """Inner join of ``pairs`` with word counts on ``(*group, word)``, skew-safe.
+
+    Pairs whose word is one of the slice's most frequent words (the hot keys
+    that would pile up in one shuffle partition) join a broadcast of those
+    few word rows, without being shuffled; all other pairs take the
+    shuffled join.  Every pair goes to exactly one of the two branches.
+    """
+    keys = [*group, word]
+    side = _word_side(counts, group, word, count)
+    hot = _word_side(hot_words(counts, group), group, word, count)
+    hot_keys = F.broadcast(hot.select(*keys))
+    if side_filter is not None:
+        side, hot = side.filter(side_filter), hot.filter(side_filter)
+    via_broadcast = pairs.join(F.broadcast(hot), keys, "inner")
+    via_shuffle = pairs.join(hot_keys, keys, "left_anti").join(side, keys, "inner")
+    return via_broadcast.unionByName(via_shuffle)
+
+
 def attach_first_count(pairs: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Inner join on ``(*group, w1)`` adding ``c1``; drops negative counts."""
-    side = _word_side(counts, group, "w1", "c1").filter(F.col("c1") >= 0)
-    return pairs.join(side, [*group, "w1"], "inner")
+    return _attach(pairs, counts, group, "w1", "c1", F.col("c1") >= 0)
 
 
 def attach_second_count(pairs: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Inner join on ``(*group, w2)`` adding ``c2`` (no sign check)."""
-    return pairs.join(_word_side(counts, group, "w2", "c2"), [*group, "w2"], "inner")
+    return _attach(pairs, counts, group, "w2", "c2")
 
 
 def attach_total(pairs: DataFrame, totals: DataFrame, group: Sequence[str]) -> DataFrame:
