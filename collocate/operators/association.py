@@ -3,10 +3,11 @@
 A pair's statistics come from three equi-joins: the first word's count on
 ``(*group, w1)``, the second word's on ``(*group, w2)`` and the slice total
 on ``group``.  A hot word (a comma heading a tenth of all pairs) would put
-all its pairs into one partition of a shuffled join, so the pairs of each
-slice's most frequent words join a broadcast of those few word rows instead
-and never move; only the remaining pairs are shuffled.  The totals side has
-one row per slice and becomes a broadcast at run time.
+all its pairs into one partition of a shuffled join, so the pairs of words
+that carry a large share of all tokens join a broadcast of those few word
+rows instead and never move; only the remaining pairs are shuffled, and
+adaptive execution splits any partition that is still skewed.  The totals
+side has one row per slice and becomes a broadcast at run time.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.functions.score import cells, cells_non_negative, with_llr
-from collocate.operators.ranking import top_k
 
 # Why a pair cannot be scored, in the order the checks apply.
 NO_W1 = "no_w1"
@@ -32,35 +32,59 @@ def _word_side(counts: DataFrame, group: Sequence[str], word: str, count: str) -
     return counts.select(*group, F.col("word").alias(word), F.col("count").alias(count))
 
 
-# Words per slice joined by broadcast; a word heading or ending a large
-# share of all pairs is always among the most frequent words of its slice.
-HOT_WORDS_PER_SLICE = 100
+# A word is hot when its count is at least 1/HOT_SHARE of the positive
+# counts of all slices together.  Those counts add up to that total, so at
+# most HOT_SHARE (slice, word) rows qualify: the broadcast side is bounded
+# however many corpora, decades and words there are.  A word heading a third
+# of all pairs carries far more than this share of the tokens.
+HOT_SHARE = 1000
 
 
-def hot_words(counts: DataFrame, group: Sequence[str], k: int = HOT_WORDS_PER_SLICE) -> DataFrame:
-    """The ``k`` most frequent words of each slice (at most ``k`` rows per slice)."""
-    order = [F.col("count").desc(), F.col("word").asc()]
-    return top_k(counts, group, order, k, "_hot").drop("_hot")
+def hot_words(counts: DataFrame, k: int = HOT_SHARE) -> DataFrame:
+    """Word rows of ``counts`` with at least 1/``k`` of all positive counts (at most ``k`` rows).
+
+    The total is a scalar subquery over ``counts``; no row is gathered on
+    the driver or in a single task besides the one-row partial sums.
+    """
+    total = counts.select(F.sum(F.greatest(F.col("count"), F.lit(0)))).scalar()
+    return counts.filter((F.col("count") > 0) & (F.col("count") >= total / F.lit(k)))
+
+
+# Hot pairs enter the shuffled join under one of this many salt values,
+# taken from a hash of the partner word, so a hot word's pairs spread evenly
+# over the shuffle partitions instead of filling one.
+SALT_BUCKETS = 1024
 
 
 def _attach(pairs: DataFrame, counts: DataFrame, group: Sequence[str], word: str,
             count: str, side_filter=None) -> DataFrame:
     """Inner join of ``pairs`` with word counts on ``(*group, word)``, skew-safe.
 
-    Pairs whose word is one of the slice's most frequent words (the hot keys
-    that would pile up in one shuffle partition) join a broadcast of those
-    few word rows, without being shuffled; all other pairs take the
-    shuffled join.  Every pair goes to exactly one of the two branches.
+    Each pair first meets a broadcast of the hot words (see
+    :func:`hot_words`, at most ``HOT_SHARE`` rows) in a map-side join, which
+    gives hot pairs their count where they are.  The shuffled join with the
+    other word counts then keys hot pairs by a deterministic salt (a hash of
+    the partner word, never 0) that no word row carries, so they spread over
+    the partitions and find no partner; ordinary pairs join under salt 0.
+    ``pairs`` is read once: there is one join chain, not two branches.
     """
     keys = [*group, word]
+    partner = "w2" if word == "w1" else "w1"
     side = _word_side(counts, group, word, count)
-    hot = _word_side(hot_words(counts, group), group, word, count)
-    hot_keys = F.broadcast(hot.select(*keys))
+    hot = _word_side(hot_words(counts), group, word, count)
     if side_filter is not None:
         side, hot = side.filter(side_filter), hot.filter(side_filter)
-    via_broadcast = pairs.join(F.broadcast(hot), keys, "inner")
-    via_shuffle = pairs.join(hot_keys, keys, "left_anti").join(side, keys, "inner")
-    return via_broadcast.unionByName(via_shuffle)
+    flagged = pairs.join(F.broadcast(hot.withColumnRenamed(count, "_hot")), keys, "left")
+    salt = F.when(F.col("_hot").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(partner), F.lit(SALT_BUCKETS)).cast("int") + 1
+    )
+    joined = flagged.withColumn("_salt", salt).join(
+        side.withColumn("_salt", F.lit(0)), [*keys, "_salt"], "left"
+    )
+    rest = [c for c in pairs.columns if c not in keys]
+    return joined.select(*keys, *rest, F.coalesce("_hot", count).alias(count)).filter(
+        F.col(count).isNotNull()
+    )
 
 
 def attach_first_count(pairs: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
