@@ -26,6 +26,7 @@ from collocate.operators import association, counts, ranking
 from collocate.operators.stopwords import drop_stopword_pairs
 from collocate.sources import records
 from collocate.sources.stoplists import load_stop_lists
+from collocate.session import ensure_checkpoint_dir
 
 BY_DECADE = ("corpus", "decade")
 ALL_YEARS = ("corpus",)
@@ -83,8 +84,17 @@ def slice_counts(inputs: NgramInputs, group: Sequence[str] = BY_DECADE) -> Slice
 
 
 def scored_pairs(sc: SliceCounts) -> DataFrame:
-    """Every kept pair that passes the drop rules, with its counts and llr."""
-    stats = association.pair_stats(sc.pairs, sc.words, sc.totals, sc.group)
+    """Every kept pair that passes the drop rules, with its counts and llr.
+
+    The word counts feed both word joins and the hot-word selection, and
+    each consumer would otherwise scan and parse the raw unigram records
+    again (their inferred filters differ, so the shuffles are not shared).
+    They are checkpointed once to the shared checkpoint folder instead: a
+    table of distinct words per slice, far smaller than the records.
+    """
+    ensure_checkpoint_dir(sc.words.sparkSession)
+    words = sc.words.checkpoint()
+    stats = association.pair_stats(sc.pairs, words, sc.totals, sc.group)
     return association.score(stats).select(*sc.group, "w1", "w2", "llr", *STATS_COLUMNS)
 
 

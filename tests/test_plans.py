@@ -30,3 +30,17 @@ def test_records_are_parsed_once(spark, small_dir):
     assert plan.count("split(trim(value") > 0
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert all("split(" not in line for line in filters)
+
+
+def test_flagship_reads_each_record_table_once(spark, small_dir):
+    # the pairs feed one join chain and the word counts are materialized
+    # once, so the raw records are not scanned and parsed again per join
+    import re
+
+    df = collocations_by_decade(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    scans = [m.group(1) for line in final.splitlines() if "FileScan parquet" in line
+             for m in [re.search(r"/(\w+)\.parquet", line)] if m]
+    assert scans.count("bigram_records") == 1
+    assert scans.count("unigram_records") <= 2
