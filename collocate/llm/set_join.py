@@ -43,25 +43,25 @@ SHINGLE = 5
 SIMILARITY = 75  # per cent
 BUCKET_BYTES = 4 << 20
 PACK_BYTES = 8 << 20
-_LOW = np.uint64((1 << 56) - 1)
 
-_INDEX = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("docs", pa.binary()), ("lengths", pa.binary()), ("n_docs", pa.int32()), ("sets", pa.binary())])
+_INDEX = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("docs", pa.binary()), ("lengths", pa.binary()), ("n_docs", pa.int32()), ("sets", pa.binary()), ("members", pa.binary())])
 _SET = np.dtype([("doc", "i8"), ("size", "i8"), ("key", "i8"), ("key2", "i8")])
+_MEMBER = np.dtype([("doc", "i8"), ("size", "i8"), ("same_as", "i8")])
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _seven_bytes(hashes: np.ndarray) -> bytes:
-    """The low 56 bits; the bucket number holds the high ones."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+def _six_bytes(hashes: np.ndarray) -> bytes:
+    """The low 48 bits; the bucket number, which grows with the input, stands for the others."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
-def _from_seven_bytes(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 7, 8), np.uint8)
-    wide[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
-    return wide.view("<u8").reshape(-1)
+def _from_six_bytes(data: bytes, bucket: int) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").reshape(-1) | np.uint64((bucket & 0xFFFF) << 48)
 
 
 def shingle_sets(texts: list[bytes | None], shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,8 @@ def _index_rows(ids: np.ndarray, texts: list[bytes | None], shingle: int, bucket
     sets = np.zeros(len(texts), _SET)
     sets["doc"], sets["size"] = ids, sizes
     sets["key"], sets["key2"] = _sum_by(W.mix(found), sizes).view(np.int64), _sum_by(W.mix(~found), sizes).view(np.int64)
-    _, first = np.unique(sets[["size", "key", "key2"]], return_index=True)
+    sets["key"] = np.where(sizes > 0, sets["key"], ids)  # a text without words is like no other
+    _, first, same = np.unique(sets[["size", "key", "key2"]], return_index=True, return_inverse=True)
     sent = np.zeros(len(texts), bool)
     sent[first] = True
     row = np.repeat(np.arange(len(texts)), sizes)
@@ -119,36 +120,53 @@ def _index_rows(ids: np.ndarray, texts: list[bytes | None], shingle: int, bucket
     order = np.argsort(bucket, kind="stable")
     found, doc, bucket = found[order], doc[order], bucket[order]
     for b, part, docs, lengths in _by_bucket(bucket, doc):
-        yield b, _seven_bytes(found[part]), W.packed(docs), W.packed(lengths), len(docs), None
-    yield int(ids[0] % buckets), b"", b"", b"", 0, sets.tobytes()
+        yield b, _six_bytes(found[part]), W.packed(docs), W.packed(lengths), len(docs), None, None
+    # Equal sets meet where their key leads them; copies of a set that was sent only name it.
+    for b, part in _parts(sets[sent]["key"] % buckets):
+        yield b, b"", b"", b"", 0, sets[sent][part].tobytes(), None
+    members = np.zeros(len(texts), _MEMBER)
+    members["doc"], members["size"], members["same_as"] = ids, sizes, ids[first[same.reshape(-1)]]
+    yield int(ids[0] % buckets), b"", b"", b"", 0, None, members[~sent].tobytes()
+
+
+def _parts(target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of ``target`` with the places that have it."""
+    order = np.argsort(target, kind="stable")
+    borders = np.flatnonzero(np.diff(target[order], prepend=target[order][:1] - 1))
+    for part in np.split(order, borders[1:]) if len(order) else []:
+        yield int(target[part[0]]), part
 
 
 def _index(docs: DataFrame, shingle: int, buckets: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), W.text_bytes(batch.column(1))
+            order = np.argsort(ids, kind="stable")  # of equal sets, the smallest id is sent
+            ids, texts = ids[order], [texts[i] for i in order]
             for part in W.groups([len(t or b"") for t in texts], PACK_BYTES):
                 yield from W.rows(list(_index_rows(ids[part], texts[part], shingle, buckets)), _INDEX).to_batches()
 
-    return docs.mapInArrow(index, "bucket int, shingles binary, docs binary, lengths binary, n_docs int, sets binary")
+    return docs.mapInArrow(index, "bucket int, shingles binary, docs binary, lengths binary, n_docs int, sets binary, members binary")
 
 
-_SHARED = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("ranks", pa.binary()), ("docs", pa.binary()), ("lengths", pa.binary()), ("n_docs", pa.int32()), ("sets", pa.binary())])
+_SHARED = pa.schema([("bucket", pa.int32()), ("source", pa.int32()), ("shingles", pa.binary()), ("ranks", pa.binary()), ("docs", pa.binary()), ("lengths", pa.binary()), ("n_docs", pa.int32()), ("members", pa.binary())])
 
 
 def _shared(buckets: int):
     """Sends shingles that several sets hold to the bucket of their documents."""
 
     def share(table: pa.Table) -> pa.Table:
-        rows, hashes, docs, sets = table.to_pylist(), [], [], []
+        rows, hashes, docs = table.to_pylist(), [], []
+        sets, members = [np.zeros(0, _SET)], [np.zeros(0, _MEMBER)]
         for row in rows:
             if row["sets"] is not None:
                 sets.append(np.frombuffer(row["sets"], _SET))
-                continue
-            lengths = W.unpacked(row["lengths"], row["n_docs"], np.int32)
-            hashes.append(_from_seven_bytes(row["shingles"]))
-            docs.append(np.repeat(W.unpacked(row["docs"], row["n_docs"], np.int64), lengths))
-        out = []
+            elif row["members"] is not None:
+                members.append(np.frombuffer(row["members"], _MEMBER))
+            else:
+                hashes.append(_from_six_bytes(row["shingles"], row["bucket"]))
+                docs.append(np.repeat(W.unpacked(row["docs"], row["n_docs"], np.int64), W.unpacked(row["lengths"], row["n_docs"], np.int32)))
+        source, out = rows[0]["bucket"], []
         if hashes:
             found, doc = np.concatenate(hashes), np.concatenate(docs)
             order = np.argsort(found)
@@ -158,40 +176,44 @@ def _shared(buckets: int):
             held_by = np.empty(len(found), np.int64)
             held_by[order] = held[np.cumsum(new) - 1]
             keep = np.flatnonzero(held_by > 1)
-            found, doc, held_by = found[keep] | np.uint64((rows[0]["bucket"] & 255) << 56), doc[keep], held_by[keep]
-            rank = np.minimum(255, 4 * np.log2(np.maximum(held_by, 1))).astype(np.uint8)
-            bucket = doc % buckets
-            order = np.lexsort((doc, bucket))
+            found, doc, rank = found[keep], doc[keep], np.minimum(255, 4 * np.log2(held_by[keep])).astype(np.uint8)
+            order = np.lexsort((doc, doc % buckets))
             found, doc, rank = found[order], doc[order], rank[order]
-            for b, part, own, lengths in _by_bucket(bucket[order], doc):
-                out.append((b, found[part].tobytes(), W.packed(rank[part]), W.packed(own), W.packed(lengths), len(own), None))
-        if sets:
-            every = np.concatenate(sets)
-            every = every[np.argsort(every["doc"] % buckets, kind="stable")]
-            target = every["doc"] % buckets
-            borders = np.append(np.flatnonzero(np.concatenate(([True], target[1:] != target[:-1]))), len(every))
-            out += [(int(target[a]), b"", b"", b"", b"", 0, every[a:b].tobytes()) for a, b in zip(borders[:-1], borders[1:], strict=True)]
+            for b, part, own, lengths in _by_bucket(doc % buckets, doc):
+                out.append((b, source, _six_bytes(found[part]), W.packed(rank[part]), W.packed(own), W.packed(lengths), len(own), None))
+        sets = np.sort(np.concatenate(sets), order=["size", "key", "key2", "doc"])
+        same = sets[["size", "key", "key2"]]
+        new = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1]))[: len(sets)])
+        own = np.zeros(len(sets), _MEMBER)
+        own["doc"], own["size"], own["same_as"] = sets["doc"], sets["size"], np.repeat(sets["doc"][new], np.diff(np.append(new, len(sets))))
+        members = np.concatenate([own, *members])
+        out += [(b, source, b"", b"", b"", b"", 0, members[part].tobytes()) for b, part in _parts(members["doc"] % buckets)]
         return W.rows(out, _SHARED)
 
     return share
 
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("key", pa.int64()), ("key2", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+_SETS = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("same_as", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
 
 def _sets_of(similarity: int):
-    """Each document of a bucket, with its shared shingles if they can be enough for a link."""
+    """Each document of a bucket and the smallest id sent with an equal set.
+
+    That one has its shared shingles, rarest first, if they can be enough for a link.
+    """
 
     def gather(table: pa.Table) -> pa.Table:
-        hashes, ranks, docs, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], []
+        hashes, ranks, docs, members = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], []
         for row in table.to_pylist():
-            if row["sets"] is not None:
-                sets.append(np.frombuffer(row["sets"], _SET))
+            if row["members"] is not None:
+                members.append(np.frombuffer(row["members"], _MEMBER))
                 continue
-            hashes.append(np.frombuffer(row["shingles"], np.uint64))
+            hashes.append(_from_six_bytes(row["shingles"], row["source"]))
             ranks.append(W.unpacked(row["ranks"], len(hashes[-1]), np.uint8))
             docs.append(np.repeat(W.unpacked(row["docs"], row["n_docs"], np.int64), W.unpacked(row["lengths"], row["n_docs"], np.int32)))
-        every = np.unique(np.concatenate(sets))
+        # An equal row elsewhere may name its own copy; the smallest name is the set's.
+        every = np.sort(np.concatenate(members), order=["doc", "same_as"])
+        every = every[np.concatenate(([True], every["doc"][1:] != every["doc"][:-1]))]
         found, rank, doc = np.concatenate(hashes), np.concatenate(ranks), np.concatenate(docs)
         order = np.lexsort((found, rank, doc))
         found, doc = found[order], doc[order]
@@ -200,10 +222,11 @@ def _sets_of(similarity: int):
         start = np.searchsorted(doc, every["doc"])
         n = np.searchsorted(doc, every["doc"], side="right") - start
         able = (n > 0) & (100 * n >= similarity * every["size"])
-        row = np.repeat(able, n)  # every set's entries follow each other in the order of its id
+        able &= every["doc"] == every["same_as"]
+        row = np.repeat(able, n)
         offsets = np.concatenate(([0], np.cumsum(np.where(able, n, 0)))).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[row].view(np.int64)), mask=pa.array(~able))
-        return pa.Table.from_arrays([*(pa.array(np.ascontiguousarray(every[c])) for c in _SET.names), lists], schema=_SETS)
+        return pa.Table.from_arrays([*(pa.array(np.ascontiguousarray(every[c])) for c in _MEMBER.names), lists], schema=_SETS)
 
     return gather
 
@@ -233,19 +256,15 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     buckets = max(1, n_bytes // BUCKET_BYTES)
     sets = (
         _index(single, shingle, buckets)
-        .groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, shingles binary, ranks binary, docs binary, lengths binary, n_docs int, sets binary")
-        .groupBy("bucket").applyInArrow(_sets_of(similarity), "doc_id bigint, size bigint, key bigint, key2 bigint, shingles array<bigint>")
+        .groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, source int, shingles binary, ranks binary, docs binary, lengths binary, n_docs int, members binary")
+        .groupBy("bucket").applyInArrow(_sets_of(similarity), "doc_id bigint, size bigint, same_as bigint, shingles array<bigint>")
         .checkpoint()
     )
-    equal = ["size", "key", "key2"]
-    classes = sets.filter("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.min(F.when(F.col("shingles").isNotNull(), F.col("doc_id"))).alias("holder"))
-    # One set of each class of equal sets goes on, under the class's id.
-    held = sets.filter("shingles is not null").select("doc_id", "size", "shingles").join(
-        classes.select(F.col("holder").alias("doc_id"), "class_id"), "doc_id").select(F.col("class_id").alias("doc_id"), "size", "shingles").checkpoint()
-
-    components = _components(held, similarity)
-    found = sets.join(classes.select(*equal, "class_id"), equal, "left").join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
-        "doc_id", "size", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
+    components = _components(sets.filter("shingles is not null").select("doc_id", "size", "shingles"), similarity)
+    # A copy may name a set that itself names an equal one sent by another task.
+    named = sets.select(F.col("doc_id").alias("same_as"), F.col("same_as").alias("set"))
+    found = sets.select("doc_id", "size", "same_as").join(named, "same_as").join(components.withColumnRenamed("doc_id", "set"), "set", "left")
+    found = found.select("doc_id", "size", F.coalesce("component", "set").alias("component_id"))
     return docs.select("doc_id").filter("doc_id is not null").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("size", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
