@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.session import checkpoint_root
+
 
 def single_versions(docs: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id, text`` of the rows that can be compared by id, and their bytes.
@@ -21,3 +25,15 @@ def single_versions(docs: DataFrame) -> tuple[DataFrame, int]:
     if several:
         docs = docs.join(ids.filter("several"), "doc_id", "left_anti")
     return docs, size or 0
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a compressed table in the shared checkpoint folder and read again.
+
+    Smaller than ``checkpoint()`` for rows that compress well, and only the columns that
+    a later step needs are read.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,14 +13,14 @@ occurrences in the smallest id are to go.  The work has four steps:
 2. **Repeated edges.**  A bucket finds each edge's first source, by document id
    and word position, and joins neighbouring repeated edges whose sources are
    neighbours too.
-3. **Compaction.**  Pieces of a path lie in several buckets.  Joins on the nodes
-   between them find where a path starts and ends; the source coordinates verify
+3. **Compaction.**  Pieces of a path lie in several buckets.  A join on the nodes
+   between them finds where a path starts and ends; the source coordinates verify
    that the whole path is one passage of one earlier document and not a chain of
    passages from several.
 4. **Removal.**  The spans meet their texts in a join on the document id.
 
-Edges are told apart by 64-bit hashes within a bucket, whose number comes from
-an independent hash and grows with the input.
+Edges are told apart by 56-bit hashes within a bucket.  The bucket number comes from an
+independent hash and grows with the input, and so does what tells edges apart.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.llm import words as W
-from collocate.llm.documents import single_versions
+from collocate.llm.documents import saved, single_versions
 from collocate.tables import DOCUMENTS, read_table
 
 WINDOW = 13
@@ -42,6 +42,7 @@ ANCHOR = 3
 # at once; a bucket needs about 20 times as much memory in one Python worker.
 BUCKET_BYTES = 4 << 20
 PACK_BYTES = 8 << 20
+_EDGE_BYTES = 7
 
 _PACKED = "bucket int, hashes binary, docs binary, starts binary, lengths binary, n_runs int, settled binary"
 _PIECE = np.dtype([("doc", "i8"), ("start", "i4"), ("length", "i4"), ("source", "i8"), ("source_start", "i4")])
@@ -103,7 +104,7 @@ def _pack(ids: np.ndarray, texts: list[bytes | None], window: int, buckets: int)
         e_to = edge_from[i + 1] if i + 1 < len(edge_from) else len(edges)
         r_to = run_from[i + 1] if i + 1 < len(run_from) else len(runs)
         own = runs[r:r_to]
-        yield (int(bucket[e]), edges[e:e_to].tobytes(), W.packed(doc[own]), W.packed(at[own]), W.packed(lengths[r:r_to].astype(np.int32)), len(own), None)
+        yield (int(bucket[e]), edges[e:e_to].view(np.uint8).reshape(-1, 8)[:, :_EDGE_BYTES].tobytes(), W.packed(doc[own]), W.packed(at[own]), W.packed(lengths[r:r_to].astype(np.int32)), len(own), None)
     if len(pieces):
         yield (int(ids[0] % buckets), b"", b"", b"", b"", 0, W.packed(pieces.view(np.uint8)) + len(pieces).to_bytes(4, "little"))
 
@@ -135,7 +136,9 @@ def _repeated(table: pa.Table) -> pa.Table:
             continue
         n = row["n_runs"]
         lengths = W.unpacked(row["lengths"], n, np.int32)
-        hashes.append(np.frombuffer(row["hashes"], np.uint64))
+        wide = np.zeros((len(row["hashes"]) // _EDGE_BYTES, 8), np.uint8)
+        wide[:, :_EDGE_BYTES] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _EDGE_BYTES)
+        hashes.append(wide.view(np.uint64).reshape(-1))
         docs.append(np.repeat(W.unpacked(row["docs"], n, np.int64), lengths))
         offset = np.arange(len(hashes[-1])) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         at.append(np.repeat(W.unpacked(row["starts"], n, np.int32), lengths) + offset)
@@ -161,19 +164,17 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs, size = single_versions(docs)
     packed = _packed_edges(docs, window, max(1, size // BUCKET_BYTES))
     pieces = packed.groupBy("bucket").applyInArrow(_repeated, _PIECES)
-
-    def node(offset: F.Column) -> F.Column:
-        return F.xxhash64("doc_id", "source_id", F.col("start") + offset, F.col("source_start") + offset)
-
-    pieces = pieces.withColumns({"node": node(F.lit(0)), "next_node": node(F.col("length")), "shift": F.col("source_start") - F.col("start")})
-    # A path starts at a node that no piece leads to and ends at one that none leaves.
-    starts = pieces.join(pieces.select(F.col("next_node").alias("node")), "node", "left_anti")
-    ends = pieces.join(pieces.select(F.col("node").alias("next_node")), "next_node", "left_anti")
+    pieces = saved(pieces, "repeated-pieces").withColumn("shift", F.col("source_start") - F.col("start"))
     path = ["doc_id", "source_id", "shift"]
-    last = F.col("start") + F.col("length") + F.lit(window - 1)
-    starts = starts.groupBy(*path).agg(F.array_sort(F.collect_list("start")).alias("start"))
-    ends = ends.groupBy(*path).agg(F.array_sort(F.collect_list(last)).alias("end"))
-    return starts.join(ends, path).select(*path, F.inline(F.arrays_zip("start", "end"))).select(
+    # The nodes where pieces start and end, in words.  Inside a path the end of one piece is
+    # the start of the next, so nodes of only one kind are the ends of whole paths.
+    begin = pieces.select(*path, F.col("start").alias("node"), F.lit(True).alias("starts"))
+    stop = pieces.select(*path, (F.col("start") + F.col("length")).alias("node"), F.lit(True).alias("ends"))
+    nodes = begin.join(stop, [*path, "node"], "full").filter("starts is null or ends is null")
+    paths = nodes.groupBy(*path).agg(
+        F.array_sort(F.collect_list(F.when(F.col("starts"), F.col("node")))).alias("start"),
+        F.array_sort(F.collect_list(F.when(F.col("ends"), F.col("node") + F.lit(window - 1)))).alias("end"))
+    return paths.select(*path, F.inline(F.arrays_zip("start", "end"))).select(
         "doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
 
 

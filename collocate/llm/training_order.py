@@ -10,7 +10,6 @@ stride, so training reads them from front to back and resumes at any slot.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -21,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from collocate.llm.documents import saved
 from collocate.llm.tokens import Encoder, tokenizer_json
 from collocate.llm.words import mix
-from collocate.session import checkpoint_root
 from collocate.tables import DOCUMENTS, read_table
 
 LENGTH = 1024
@@ -131,7 +130,5 @@ def sequences_from(shards: DataFrame, slot: int, count: int) -> DataFrame:
 
 def training_order(spark: SparkSession, data_dir: str, key: int = 1) -> DataFrame:
     """All documents as shards of 1024-token sequences in the order that ``key`` gives."""
-    path = f"{checkpoint_root(spark)}/sequences-{uuid.uuid4().hex}"
-    # Written once: counting, placing and any lost executor then spare the tokeniser.
-    token_sequences(read_table(spark, data_dir, DOCUMENTS)).write.option("compression", "zstd").parquet(path)
-    return training_shards(spark.read.parquet(path), key)
+    # Saved once: counting, placing and any lost executor then spare the tokeniser.
+    return training_shards(saved(token_sequences(read_table(spark, data_dir, DOCUMENTS)), "sequences"), key)
