@@ -22,7 +22,9 @@ from collocate.tables import DOCUMENTS, read_table
 
 SAMPLE = 12_000
 BITS = 18
-PASSES = 12
+STEPS = 1200
+SHRINK = 0.001
+BATCH = 128
 GROUP_BYTES = 1 << 20
 
 
@@ -44,7 +46,7 @@ def _sums(weights: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndar
     return total[ends] - total[ends - counts]
 
 
-def fit(slots: np.ndarray, counts: np.ndarray, grades: np.ndarray, n_grades: int, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
+def fit(slots: np.ndarray, counts: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and the ``n_grades - 1`` thresholds, by AdaGrad on the negative log-likelihood.
 
     Rare grades count as much as frequent ones in total.
@@ -55,8 +57,9 @@ def fit(slots: np.ndarray, counts: np.ndarray, grades: np.ndarray, n_grades: int
     share = np.bincount(grades, minlength=n_grades)
     importance = np.where(share > 0, len(grades) / np.maximum(share, 1) / max(1, (share > 0).sum()), 0)[grades]
     starts, random = np.cumsum(counts) - counts, np.random.default_rng(7)
-    for step in range(passes):
-        for batch in np.array_split(random.permutation(len(grades)), max(1, len(grades) // 128)):
+    batches = max(1, len(grades) // BATCH)
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(random.permutation(len(grades)), batches):
             own, n = grades[batch], counts[batch]
             slot = slots[np.repeat(starts[batch] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             score = _sums(weights, slot, n)
@@ -68,7 +71,7 @@ def fit(slots: np.ndarray, counts: np.ndarray, grades: np.ndarray, n_grades: int
             gradient = np.bincount(slot, np.repeat(pull, n), 1 << BITS)
             squares += gradient**2
             weights -= 0.1 * gradient / np.sqrt(squares)
-            weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.002 / (1 + step), 0)  # forget what chance suggests
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.1 * SHRINK / np.sqrt(squares), 0)  # forget what chance suggests
             chance = np.maximum(low - high, 1e-9)
             change = np.zeros(n_grades + 1)
             np.add.at(change, own, importance[batch] * low * (1 - low) / chance / len(batch))
