@@ -124,8 +124,6 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "approx_heavy_pairs": (approximate.approx_heavy_pairs, _parquet),
     "approx_count_quantiles": (approximate.approx_count_quantiles, _parquet),
     "approx_word_count": (approximate.approx_word_count, _parquet),
-    "approx_topk_collocations": (approximate.approx_topk_collocations,
-                                 _ranked_text(["corpus", "decade", "rank"])),
 }
 
 

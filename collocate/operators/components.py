@@ -11,6 +11,8 @@ plan and survive lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ CHECKPOINT_EVERY = 4
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: list[str], max_rounds: int = 10_000
+    nodes: DataFrame, edges: DataFrame, group: list[str]
 ) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -34,7 +36,7 @@ def connected_components(
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select(*group, "node", F.col("node").alias("label")).distinct()
     previous = None
-    for i in range(max_rounds):
+    for i in count():
         from_neighbours = (
             both.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
             .groupBy(*group, F.col("dst").alias("node"))
@@ -53,4 +55,3 @@ def connected_components(
         labels = updated.drop("_changed")
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")

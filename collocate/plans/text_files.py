@@ -67,7 +67,7 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = text_files(spark, data_dir).withColumn("_lines", body_lines("body"))
     lines = F.col("_lines")
-    blank = f"^{LINE_WS_CLASS}+$"
+    blank = rf"\A{LINE_WS_CLASS}+\z"
     return files.select(
         "path",
         F.size(lines).cast("bigint").alias("lines"),

@@ -9,9 +9,10 @@ Each batch therefore writes two small append-only tables, the new record
 versions and the count deltas, and nothing is ever rewritten.  The counts
 are the sums of all deltas.
 
-Applying a batch again changes nothing: a batch already committed is
-skipped, and even if it were re-applied its rows would produce the same
-latest versions, whose deltas cancel to zero.
+A window is applied again whenever its rows have changed since, as when late
+rows arrive for it; a fingerprint of the rows is kept for each applied batch.
+Rows that were applied before produce the same latest versions, whose deltas
+cancel to zero, so applying a window again changes nothing else.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ DELTA_SCHEMA = ("corpus string, decade int, word string, count bigint, records b
                 "batch int, attempt string")
 
 
+APPLIED_SCHEMA = "window int, rows bigint, fingerprint decimal(38,0), batch int, attempt string"
+
+
 def shard_bucket(shard: str = "shard"):
     """Storage bucket of a shard's record versions."""
     return F.pmod(F.xxhash64(F.col(shard)), F.lit(SHARD_BUCKETS)).cast("int")
@@ -52,8 +56,12 @@ def _signed_counts(versions: DataFrame, sign: int) -> DataFrame:
                          F.lit(sign).cast("bigint").alias("records"))
 
 
-def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, state_dir: str) -> None:
-    """Merge one batch of raw rows into the record versions and count deltas."""
+def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, done: set[int], state_dir: str) -> None:
+    """Merge one batch of raw rows into the record versions and count deltas.
+
+    ``done`` are the batches committed so far; versions that a stopped batch left
+    behind are not read.
+    """
     rec_root = f"{state_dir}/records"
     delta_root = f"{state_dir}/deltas"
     keys = raw_batch.select("shard", "rec_key").distinct()
@@ -62,7 +70,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, state_dir
     # bucket list has at most SHARD_BUCKETS entries.
     touched = [r[0] for r in raw_batch.select(shard_bucket().alias("b")).distinct().collect()]
     earlier = one_attempt_per(spark, rec_root, "batch", RECORD_SCHEMA).filter(
-        (F.col("batch") < batch) & F.col("bucket").isin(touched)
+        F.col("batch").isin(sorted(done)) & F.col("bucket").isin(touched)
     )
     current = records.latest_versions(
         earlier.select(*records.RAW_COLUMNS).join(keys, ["shard", "rec_key"], "left_semi")
@@ -90,18 +98,27 @@ def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
 
 def upsert_counts(spark: SparkSession, raw: DataFrame, state_dir: str,
                   days: int = BATCH_DAYS) -> DataFrame:
-    """Apply ``raw`` batch by batch in delivery order; return the current counts.
+    """Apply the windows of ``raw`` that have new rows, in delivery order; return the counts.
 
-    Only the list of batch numbers (one per time window) comes to the
-    driver; each batch is merged by Spark jobs.
+    Only one row per time window comes to the driver; each batch is merged by Spark jobs.
     """
-    staged = raw.withColumn("_batch", batch_of("delivered_at", days))
-    batches = sorted(r[0] for r in staged.select("_batch").distinct().collect())
+    row = F.xxhash64(*records.RAW_COLUMNS).cast("decimal(38,0)")
+    windows = raw.groupBy(batch_of("delivered_at", days).alias("window")).agg(
+        F.count("*").alias("rows"), F.sum(row).cast("decimal(38,0)").alias("fingerprint"))
+    applied = one_attempt_per(spark, f"{state_dir}/applied", "batch", APPLIED_SCHEMA)
+    seen = {r.window: (r.rows, r.fingerprint) for r in applied.orderBy("batch").collect()}
     done = committed_batches(spark, state_dir)
-    for b in batches:
-        if b in done:
+    started = {int(p.split("/batch=")[1].split("/")[0]) for p in committed_attempts(spark, f"{state_dir}/records")}
+    batch = max(done | started, default=-1)
+    for found in windows.orderBy("window").collect():
+        if seen.get(found.window) == (found.rows, found.fingerprint):
             continue
-        apply_batch(spark, staged.filter(F.col("_batch") == b).drop("_batch"), b, state_dir)
+        batch += 1
+        # A range of delivery times, which Parquet can prune.
+        start, end = (F.timestamp_seconds(F.lit((found.window + i) * 86400 * days)) for i in (0, 1))
+        apply_batch(spark, raw.filter((F.col("delivered_at") >= start) & (F.col("delivered_at") < end)), batch, done, state_dir)
+        done.add(batch)
+        spark.createDataFrame([found], windows.schema).write.parquet(new_attempt(f"{state_dir}/applied", batch=batch))
     return current_counts(spark, state_dir)
 
 
@@ -121,7 +138,7 @@ def upsert_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-decade unigram counts with each record counted once, latest version.
 
     Columns: corpus, decade, word, count, is_total.  State lives under the
-    session's checkpoint folder; calling again applies only new batches.
+    session's checkpoint folder; calling again applies only windows with new rows.
     """
     state = job_state_dir(spark, "upsert_decade_counts", data_dir)
     return upsert_counts(spark, records.raw_unigrams(spark, data_dir), state)

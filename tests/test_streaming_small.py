@@ -11,6 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from collocate.plans import ingestion, profiles
+from collocate.sources import records
 from collocate.streaming import counts, ingest, upsert
 
 SCHEMA = "shard string, rec_key bigint, value string, corpus string, delivered_at timestamp"
@@ -83,6 +84,18 @@ def test_upsert_replaces_corrected_records(spark, scratch_dir):
     assert again == got
 
 
+def test_upsert_applies_rows_that_arrive_for_an_applied_week(spark, scratch_dir):
+    raw = records.raw_unigrams(spark, _folder(spark, scratch_dir))
+    state = os.path.join(scratch_dir, "upsert-state")
+    whole = _rows(upsert.upsert_counts(spark, raw, os.path.join(scratch_dir, "whole")).fillna("", ["word"]))
+    part = raw.filter("rec_key % 2 = 0")
+    assert _rows(upsert.upsert_counts(spark, part, state).fillna("", ["word"])) != whole
+    assert _rows(upsert.upsert_counts(spark, raw, state).fillna("", ["word"])) == whole
+    batches = upsert.committed_batches(spark, state)
+    assert _rows(upsert.upsert_counts(spark, raw, state).fillna("", ["word"])) == whole
+    assert upsert.committed_batches(spark, state) == batches
+
+
 def test_stream_ingest_places_every_row_once(spark, scratch_dir):
     d = _folder(spark, scratch_dir)
     state = ingest.job_state_dir(spark, "ingest_small", d)
