@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import bounded_broadcast
 from collocate.session import ensure_checkpoint_dir
 from collocate.tables import DOCUMENTS, read_table
 
@@ -117,9 +118,11 @@ def judged_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``judged_documents`` keeps, unchanged."""
+    ensure_checkpoint_dir(docs.sparkSession)
     row = docs.select(F.struct(*docs.columns).alias("row"), "text", F.col(host).alias("host"))
-    rejected = host_verdicts(measured(row.select("text", "host")), "host").filter("rejected").select("host")
-    return measured(row).filter("not base_failed").join(rejected, "host", "left_anti").select("row.*")
+    rejected = host_verdicts(measured(row.select("text", "host")), "host").filter("rejected").select("host").checkpoint()
+    # Few hosts are ever rejected; a counted broadcast spares the texts a shuffle by host.
+    return measured(row).filter("not base_failed").join(bounded_broadcast(rejected), "host", "left_anti").select("row.*")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
