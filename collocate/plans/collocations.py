@@ -217,7 +217,8 @@ def write_ranked_tsv(ranked_rows: DataFrame, path: str, order: Sequence[str]) ->
     name order give the rows in order.  Fields are never quoted, so a bare
     ``"`` stays a word.
     """
-    cols = [F.col(c).cast("string") for c in ranked_rows.columns]
+    # Fixed decimals, as large scores would otherwise print like 1.58E7.
+    cols = [F.format_string("%.6f", c) if kind == "double" else F.col(c).cast("string") for c, kind in ranked_rows.dtypes]
     (
         ranked_rows.orderBy(*order)
         .select(F.concat_ws("\t", *cols).alias("value"))

@@ -64,3 +64,10 @@ def test_ingested_tables_side_by_side(spark, small_dir, scratch_dir):
                       ("quarantine", ingestion.quarantine_bad_records)):
         got = ingestion.read_ingested(spark, out, part)
         assert as_rows(got.collect()) == as_rows(job(spark, small_dir).collect())
+
+
+def test_ranked_text_prints_large_scores_in_full(spark, scratch_dir):
+    rows = spark.createDataFrame([(1990, 1, 15_812_345.25)], "decade int, rank int, llr double")
+    path = os.path.join(scratch_dir, "ranked")
+    collocations.write_ranked_tsv(rows, path, ["decade", "rank"])
+    assert [r.value for r in spark.read.text(path).collect()] == ["1990\t1\t15812345.250000"]
