@@ -3,6 +3,9 @@
     python -m collocate list
     python -m collocate run collocations_by_decade --data /data/ngrams --out /out/top
     python -m collocate show top_words_per_decade --data /data/ngrams
+    python -m collocate rank-files --unigrams eng=/in/1gram --bigrams eng=/in/2gram \\
+        --stop-list /in/eng-stop.txt --out /out/top
+    python -m collocate count-files --text /in/letters --out /out/counts
 
 Jobs that define a file format (ranked text, saved stages, word counts,
 compacted files, report files) are written in it; the others are saved as
@@ -22,8 +25,11 @@ from collocate.plans import (
     collocations,
     ingestion,
     judgments,
+    lexicon,
+    phrases,
     profiles,
     saved_runs,
+    significance,
     text_files,
     trends,
 )
@@ -66,6 +72,13 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "association_measures": (collocations.association_measures,
                              _partitioned_parquet("corpus", "decade")),
     "collocation_decade_shift": (collocations.collocation_decade_shift, _parquet),
+    "significant_collocations": (significance.significant_collocations, _partitioned_parquet("corpus", "decade")),
+    "collocation_dictionary": (lexicon.collocation_dictionary, _partitioned_parquet("corpus")),
+    "word_usage_change": (lexicon.word_usage_change, _parquet),
+    "decade_keywords": (lexicon.decade_keywords, _ranked_text(["corpus", "decade", "rank"])),
+    "stop_list_suggestions": (lexicon.stop_list_suggestions, _parquet),
+    "longer_phrases": (phrases.longer_phrases, _parquet),
+    "find_collocations_in_files": (phrases.find_collocations_in_files, _parquet),
     "inconsistent_pairs": (collocations.inconsistent_pairs, _parquet),
     "unmatched_pairs": (collocations.unmatched_pairs, _parquet),
     "ranked_report_lines": (collocations.ranked_report_lines, collocations.write_report_files),
@@ -141,6 +154,15 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--out", required=True, help="output path (must not exist)")
         else:
             p.add_argument("--rows", type=int, default=20)
+    p = sub.add_parser("rank-files", help="rank the collocations of record files")
+    for option in ("--unigrams", "--bigrams"):
+        p.add_argument(option, required=True, action="append", metavar="CORPUS=PATH", help="SequenceFiles of one corpus")
+    p.add_argument("--stop-list", required=True, action="append", help="text file of stop words")
+    c = sub.add_parser("count-files", help="count the words of text files")
+    c.add_argument("--text", required=True, help="text file or folder")
+    for files in (p, c):
+        files.add_argument("--out", required=True, help="output path (must not exist)")
+        files.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -150,6 +172,14 @@ def main(argv: list[str] | None = None) -> None:
     from collocate.session import build_session
 
     spark = build_session(args.master)
+    if args.command == "rank-files":
+        unigrams, bigrams = (dict(p.split("=", 1) for p in given) for given in (args.unigrams, args.bigrams))
+        top = collocations.collocations_from_record_files(spark, unigrams, bigrams, args.stop_list)
+        collocations.write_ranked_tsv(top, args.out, ["corpus", "decade", "rank"])
+        return
+    if args.command == "count-files":
+        text_files.write_word_counts(text_files.word_count_from_files(spark, args.text), args.out)
+        return
     job, writer = JOBS[args.job]
     df = job(spark, args.data)
     if args.command == "run":

@@ -56,6 +56,21 @@ def cells_non_negative(c12: Column, c1: Column, c2: Column, n: Column) -> Column
     )
 
 
+def _wide(c: str) -> Column:
+    return F.col(c).cast("decimal(19,0)")
+
+
+def above_chance(c12: str, c1: str, c2: str, n: str) -> Column:
+    """True when the pair count exceeds ``c1 * c2 / n``, compared exactly."""
+    return _wide(c12) * _wide(n) > _wide(c1) * _wide(c2)
+
+
+def excess_over_chance(c12: str, c1: str, c2: str, n: str) -> Column:
+    """``c12 * n / (c1 * c2) - 1``, exact up to the last division."""
+    chance = _wide(c1) * _wide(c2)
+    return (_wide(c12) * _wide(n) - chance).cast("double") / chance.cast("double")
+
+
 def _h(x: Column) -> Column:
     """(1 + x) ln(1 + x) - x, accurate for small |x| as well.
 

@@ -57,8 +57,10 @@ SALT_BUCKETS = 1024
 
 
 def _attach(pairs: DataFrame, counts: DataFrame, group: Sequence[str], word: str,
-            count: str, side_filter=None) -> DataFrame:
-    """Inner join of ``pairs`` with word counts on ``(*group, word)``, skew-safe.
+            count: str, side_filter=None, keep_unmatched: bool = False) -> DataFrame:
+    """Join ``pairs`` with word counts on ``(*group, word)``, skew-safe.
+
+    Pairs without a word count go, or keep a NULL count with ``keep_unmatched``.
 
     Each pair first meets a broadcast of the hot words (see
     :func:`hot_words`, at most ``HOT_SHARE`` rows) in a map-side join, which
@@ -82,9 +84,14 @@ def _attach(pairs: DataFrame, counts: DataFrame, group: Sequence[str], word: str
         side.withColumn("_salt", F.lit(0)), [*keys, "_salt"], "left"
     )
     rest = [c for c in pairs.columns if c not in keys]
-    return joined.select(*keys, *rest, F.coalesce("_hot", count).alias(count)).filter(
-        F.col(count).isNotNull()
-    )
+    counted = joined.select(*keys, *rest, F.coalesce("_hot", count).alias(count))
+    return counted if keep_unmatched else counted.filter(F.col(count).isNotNull())
+
+
+def look_up_count(pairs: DataFrame, counts: DataFrame, group: Sequence[str], word: str,
+                  count: str) -> DataFrame:
+    """Every pair with the ``count`` of its ``word`` (``w1`` or ``w2``), NULL when missing."""
+    return _attach(pairs, counts, group, word, count, keep_unmatched=True)
 
 
 def attach_first_count(pairs: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -120,14 +127,11 @@ def classify_pairs(
     """Every pair with ``c1``, ``c2``, ``n`` (NULL when missing) and ``outcome``.
 
     ``outcome`` is the first of ``no_w1``, ``neg_w1``, ``no_w2``,
-    ``no_total`` and ``negative_cell`` that applies, else ``scored``.  Left
-    joins keep every pair, so the outcomes partition the pair table.
+    ``no_total`` and ``negative_cell`` that applies, else ``scored``.  Every
+    pair is kept, so the outcomes partition the pair table.
     """
-    joined = (
-        pairs.join(_word_side(counts, group, "w1", "c1"), [*group, "w1"], "left")
-        .join(_word_side(counts, group, "w2", "c2"), [*group, "w2"], "left")
-        .join(totals, list(group), "left")
-    )
+    joined = look_up_count(look_up_count(pairs, counts, group, "w1", "c1"), counts, group, "w2", "c2")
+    joined = joined.join(totals, list(group), "left")
     c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
     outcome = (
         F.when(c1.isNull(), NO_W1)

@@ -15,7 +15,7 @@ words occur at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +25,9 @@ from collocate.functions.score import other_measures
 from collocate.operators import association, counts, ranking
 from collocate.operators.stopwords import drop_stopword_pairs
 from collocate.sources import records
-from collocate.sources.stoplists import load_stop_lists
 from collocate.session import ensure_checkpoint_dir
+from collocate.sources.files import raw_records_from_files
+from collocate.sources.stoplists import load_stop_lists, stop_words_from_files
 
 BY_DECADE = ("corpus", "decade")
 ALL_YEARS = ("corpus",)
@@ -65,10 +66,9 @@ def ngram_inputs(spark: SparkSession, data_dir: str, latest_only: bool = False)
 
 @dataclass(frozen=True)
 class SliceCounts:
-    """Summed counts of one grouping: word counts, totals and kept pairs."""
+    """Summed counts of one grouping: word counts and kept pairs."""
 
     words: DataFrame  # *group, word, count
-    totals: DataFrame  # *group, n
     pairs: DataFrame  # *group, w1, w2, c12 (stop-word pairs removed)
     group: tuple[str, ...]
 
@@ -77,10 +77,9 @@ def slice_counts(inputs: NgramInputs, group: Sequence[str] = BY_DECADE) -> Slice
     """Sum the inputs per ``group`` (e.g. corpus and decade, or corpus only)."""
     group = tuple(group)
     words = counts.word_counts(inputs.unigrams, group)
-    totals = counts.slice_totals(words, group)
     kept = drop_stopword_pairs(inputs.bigrams, inputs.stop)
     pairs = counts.pair_counts(kept, group)
-    return SliceCounts(words=words, totals=totals, pairs=pairs, group=group)
+    return SliceCounts(words=words, pairs=pairs, group=group)
 
 
 def scored_pairs(sc: SliceCounts) -> DataFrame:
@@ -93,15 +92,24 @@ def scored_pairs(sc: SliceCounts) -> DataFrame:
     table of distinct words per slice, far smaller than the records.
     """
     ensure_checkpoint_dir(sc.words.sparkSession)
-    words = sc.words.checkpoint()
-    stats = association.pair_stats(sc.pairs, words, sc.totals, sc.group)
+    return score_saved(SliceCounts(words=sc.words.checkpoint(), pairs=sc.pairs, group=sc.group))
+
+
+def score_saved(sc: SliceCounts) -> DataFrame:
+    """:func:`scored_pairs` for word counts that are read from storage already."""
+    stats = association.pair_stats(sc.pairs, sc.words, counts.slice_totals(sc.words, sc.group), sc.group)
     return association.score(stats).select(*sc.group, "w1", "w2", "llr", *STATS_COLUMNS)
 
 
+def best_pairs(scored: DataFrame, group: Sequence[str], k: int = TOP_K) -> DataFrame:
+    """The ``k`` best scored pairs per slice with ``rank`` 1…k."""
+    top = ranking.top_pairs_by_llr(scored, group, k)
+    return top.select(*group, "w1", "w2", "llr", *STATS_COLUMNS, F.col("rank").cast("int"))
+
+
 def ranked(sc: SliceCounts, k: int = TOP_K) -> DataFrame:
-    """The ``k`` best pairs per slice with ``rank`` 1…k."""
-    top = ranking.top_pairs_by_llr(scored_pairs(sc), sc.group, k)
-    return top.select(*sc.group, "w1", "w2", "llr", *STATS_COLUMNS, F.col("rank").cast("int"))
+    """The ``k`` best pairs per slice of unsaved counts with ``rank`` 1…k."""
+    return best_pairs(scored_pairs(sc), sc.group, k)
 
 
 # --- jobs on a data folder -------------------------------------------------
@@ -143,10 +151,29 @@ def collocations_latest_delivery(
     return ranked(slice_counts(inputs, BY_DECADE), k)
 
 
+def collocations_from_record_files(
+    spark: SparkSession, unigrams: Mapping[str, str], bigrams: Mapping[str, str],
+    stop_lists: list[str], k: int = TOP_K,
+) -> DataFrame:
+    """The flagship ranking from files alone.
+
+    ``unigrams`` and ``bigrams`` give the path of each corpus's SequenceFiles,
+    ``stop_lists`` the text files of stop words.  Every record counts.
+    """
+    inputs = NgramInputs(
+        unigrams=records.unigram_decades(records.parse_unigrams(raw_records_from_files(spark, unigrams))),
+        bigrams=records.bigram_decades(records.parse_bigrams(raw_records_from_files(spark, bigrams))),
+        stop=stop_words_from_files(spark, stop_lists),
+    )
+    return ranked(slice_counts(inputs, BY_DECADE), k)
+
+
 def pair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept pair with c1, c2, n (NULL if missing) and its outcome."""
     sc = slice_counts(ngram_inputs(spark, data_dir), BY_DECADE)
-    return association.classify_pairs(sc.pairs, sc.words, sc.totals, sc.group)
+    ensure_checkpoint_dir(spark)
+    words = sc.words.checkpoint()
+    return association.classify_pairs(sc.pairs, words, counts.slice_totals(words, sc.group), sc.group)
 
 
 def inconsistent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -529,7 +529,7 @@ FROM f GROUP BY corpus, folded HAVING COUNT(*) >= 2"""
 
 # --- variants of the ranking ---------------------------------------------------
 
-COLLOCATIONS_ALL_YEARS_SQL = f"""
+ALL_YEARS_SCORED_CTE = f"""
 WITH {DECADE_COUNTS_CTE},
 wa AS (SELECT corpus, word, CAST(SUM(count) AS BIGINT) AS count FROM wc GROUP BY ALL),
 ta AS (SELECT corpus, CAST(SUM(count) AS BIGINT) AS n FROM wa GROUP BY ALL),
@@ -539,7 +539,9 @@ ps AS (
   JOIN wa a ON a.corpus = pa.corpus AND a.word = pa.w1
   JOIN wa b ON b.corpus = pa.corpus AND b.word = pa.w2
   JOIN ta t ON t.corpus = pa.corpus WHERE t.n > 0),
-{_scored('ps', 'corpus')}
+{_scored('ps', 'corpus')}"""
+
+COLLOCATIONS_ALL_YEARS_SQL = ALL_YEARS_SCORED_CTE + """
 SELECT * FROM (
   SELECT corpus, w1, w2, llr, c12, c1, c2, n,
          CAST(row_number() OVER (PARTITION BY corpus ORDER BY round(llr, 6) DESC, w1, w2)
@@ -636,3 +638,64 @@ SELECT a.corpus, a.decade, a.w1, a.w2, a.llr AS llr_before, b.llr AS llr_after,
        b.llr - a.llr AS change
 FROM s a JOIN s b ON b.corpus = a.corpus AND b.decade = a.decade + 10 AND b.w1 = a.w1
                  AND b.w2 = a.w2"""
+
+
+# --- words and phrases -----------------------------------------------------------
+
+_ABOVE = "CAST(c12 AS HUGEINT) * n > CAST(c1 AS HUGEINT) * c2"
+
+COLLOCATION_DICTIONARY_SQL = ALL_YEARS_SCORED_CTE + f""",
+good AS (SELECT * FROM scored WHERE {_ABOVE}),
+entries AS (
+  SELECT corpus, w1 AS headword, 'after' AS side, w2 AS partner, llr, c12 FROM good
+  UNION ALL SELECT corpus, w2, 'before', w1, llr, c12 FROM good)
+SELECT corpus, headword, side, partner, rank, llr, c12 FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY corpus, headword, side
+    ORDER BY round(llr, 6) DESC, partner) AS INTEGER) AS rank FROM entries) WHERE rank <= 10"""
+
+WORD_USAGE_CHANGE_SQL = f"""
+WITH good AS (
+  SELECT *, ln(CAST(c12 AS DOUBLE) * n / (CAST(c1 AS DOUBLE) * c2)) AS a
+  FROM ({SCORE_ALL_PAIRS_SQL}) WHERE c12 > 0 AND {_ABOVE}),
+e AS (SELECT corpus, decade, w1 AS word, 'after' AS side, w2 AS partner, a FROM good
+      UNION ALL SELECT corpus, decade, w2, 'before', w1, a FROM good),
+size AS (SELECT corpus, decade, word, sqrt(SUM(a * a)) AS len, COUNT(*) AS n FROM e GROUP BY ALL),
+dot AS (SELECT x.corpus, x.decade, x.word, SUM(x.a * y.a) AS s, COUNT(*) AS n FROM e x JOIN e y
+  ON x.corpus = y.corpus AND x.word = y.word AND x.side = y.side AND x.partner = y.partner
+  AND y.decade = x.decade + 10 GROUP BY ALL)
+SELECT b.corpus, b.word, b.decade, coalesce(s, 0) / (b.len * l.len) AS similarity,
+       b.n AS entries_before, l.n AS entries_after, coalesce(dot.n, 0) AS shared
+FROM size b JOIN size l ON b.corpus = l.corpus AND b.word = l.word AND l.decade = b.decade + 10
+LEFT JOIN dot ON dot.corpus = b.corpus AND dot.word = b.word AND dot.decade = b.decade"""
+
+DECADE_KEYWORDS_SQL = f"""
+WITH {DECADE_COUNTS_CTE},
+cw AS (SELECT corpus, word, CAST(SUM(count) AS BIGINT) AS corpus_count FROM wc GROUP BY ALL),
+ct AS (SELECT corpus, CAST(SUM(n) AS BIGINT) AS corpus_total FROM tot GROUP BY ALL),
+ps AS (SELECT corpus, decade, word AS w1, '' AS w2, count AS c12, tot.n AS c1, corpus_count AS c2, corpus_total AS n
+  FROM wc JOIN tot USING (corpus, decade) JOIN cw USING (corpus, word) JOIN ct USING (corpus)
+  WHERE corpus_total > 0),
+{_scored('ps', 'corpus, decade')}
+SELECT corpus, CAST(decade AS INTEGER) AS decade, w1 AS word, rank, llr, c12 AS count, c1 AS decade_total,
+       c2 AS corpus_count, n AS corpus_total
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY round(llr, 6) DESC, w1)
+  AS INTEGER) AS rank FROM scored WHERE {_ABOVE}) WHERE rank <= 100"""
+
+STOP_LIST_SUGGESTIONS_SQL = ALL_YEARS_SCORED_CTE.replace(
+    """outcome = 'ok' AND w1 NOT IN (SELECT word FROM stop)
+         AND w2 NOT IN (SELECT word FROM stop)""", "outcome = 'ok'") + """,
+e AS (SELECT corpus, w1 AS word, c1 AS count, llr, c12 FROM scored
+      UNION ALL SELECT corpus, w2, c2, llr, c12 FROM scored WHERE w1 <> w2),
+w AS (SELECT corpus, word, MAX(count) AS count, COUNT(*) AS pairs, SUM(llr) / SUM(c12) AS association
+      FROM e GROUP BY corpus, word HAVING SUM(c12) <> 0),
+m AS (SELECT corpus, median(count) AS mc, median(association) AS ma FROM w
+      WHERE word IN (SELECT word FROM stop) GROUP BY corpus)
+SELECT corpus, word, count, pairs, association FROM w JOIN m USING (corpus)
+WHERE word NOT IN (SELECT word FROM stop) AND count >= mc AND round(association, 6) <= round(ma, 6)"""
+
+FIND_COLLOCATIONS_IN_FILES_SQL = f"""
+WITH t AS ({TOKENIZE_TEXT_FILES_SQL}),
+known AS (SELECT w1, w2, MAX(llr) AS best_llr FROM ({COLLOCATIONS_BY_DECADE_SQL}) GROUP BY ALL)
+SELECT a.path, a.line_no, a.pos, w1, w2, best_llr FROM t a
+JOIN t b ON a.path = b.path AND a.line_no = b.line_no AND b.pos = a.pos + 1
+JOIN known ON w1 = a.token AND w2 = b.token"""

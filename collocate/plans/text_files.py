@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collocate.functions.text import body_lines, line_tokens
-from collocate.sources.files import read_text_files
+from collocate.sources.files import read_text_files, scan_text_lines
 from collocate.tables import DOCUMENTS, TEXT_FILES, read_table, spread
 
 # White space inside a line, as a character class.
@@ -41,6 +41,16 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(tokens_of(text_files(spark, data_dir), "body"))
 
 
+def word_count_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every token in the text files at or below ``path``.
+
+    Columns: word, count, files (the number of files with the word).
+    """
+    tokens = scan_text_lines(spark, path).select("file", F.explode(line_tokens("value")).alias("word"))
+    per_file = tokens.groupBy("word", "file").agg(F.count("*").alias("count"))
+    return per_file.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("files"))
+
+
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count rules applied to every document text (copies count every time)."""
     docs = spread(read_table(spark, data_dir, DOCUMENTS).select("text")).filter(F.col("text").isNotNull())
@@ -141,7 +151,6 @@ def write_compacted(compacted: DataFrame, path: str) -> None:
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Headerless ``word<TAB>count`` text."""
-    counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.mode(
-        "errorifexists"
-    ).text(path)
+    """Headerless text of the word and its counts, separated by tabs."""
+    columns = [F.col(c).cast("string") for c in counts.columns]
+    counts.select(F.concat_ws("\t", *columns).alias("value")).write.mode("errorifexists").text(path)

@@ -35,8 +35,13 @@ def stop_words_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
 
 
 def stop_words_from_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Distinct stop words from UTF-8 text files, one entry per line."""
-    return stop_words_from_lines(spark.read.text(paths), "value")
+    """Distinct stop words from UTF-8 text files, one entry per line; fails if there are none.
+
+    Only LF ends a line, and a byte-order mark stays part of the first one.  Each list
+    is read whole, since the line reader drops such a mark.
+    """
+    lists = spark.read.text(paths, wholetext=True)
+    return require_words(stop_words_from_lines(lists.select(F.explode(F.split("value", "\n")).alias("line"))))
 
 
 def require_words(stop: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plan shape of the flagship job: what must hold at any scale."""
 
+import re
+
 from collocate.plans.collocations import collocations_by_decade
 
 
@@ -32,15 +34,27 @@ def test_records_are_parsed_once(spark, small_dir):
     assert all("split(" not in line for line in filters)
 
 
-def test_flagship_reads_each_record_table_once(spark, small_dir):
-    # the pairs feed one join chain and the word counts are materialized
-    # once, so the raw records are not scanned and parsed again per join
-    import re
+def _scans(plan) -> list[str]:
+    """Names of the tables an executed plan scans, with finished stages and subqueries opened."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _scans(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _scans(plan.plan())
+    if kind.startswith("Reused"):
+        return []
+    found = re.findall(r"/(\w+)\.parquet", plan.toString().splitlines()[0]) if kind == "FileSourceScanExec" else []
+    for below in (plan.children(), plan.subqueries()):
+        for i in range(below.size()):
+            found += _scans(below.apply(i))
+    return found
 
+
+def test_flagship_reads_each_record_table_once(spark, small_dir):
+    # The word counts are saved once, which scans the unigram records; the ranking's own
+    # plan then reads the saved counts and scans the bigram records once.
     df = collocations_by_decade(spark, small_dir)
     df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
-    scans = [m.group(1) for line in final.splitlines() if "FileScan parquet" in line
-             for m in [re.search(r"/(\w+)\.parquet", line)] if m]
+    scans = _scans(df._jdf.queryExecution().executedPlan())
     assert scans.count("bigram_records") == 1
-    assert scans.count("unigram_records") <= 2
+    assert scans.count("unigram_records") == 0

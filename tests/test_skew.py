@@ -12,9 +12,10 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from collocate.plans import duckdb_sql
-from collocate.plans.collocations import collocations_by_decade
+from collocate.plans.collocations import collocations_by_decade, inconsistent_pairs, unmatched_pairs
 from helpers import as_rows
 
 SCHEMA = "shard string, rec_key bigint, value string, corpus string, delivered_at timestamp"
@@ -46,21 +47,29 @@ def _corpus(spark, d):
         os.path.join(d, "stop_list_lines.parquet"))
 
 
-def test_hot_first_word_is_split_and_exact(spark, scratch_dir):
-    _corpus(spark, scratch_dir)
+@pytest.fixture()
+def shuffled_joins(spark):
     old = {k: spark.conf.get(k, None) for k in CONF}
-    try:
-        for k, v in CONF.items():
+    for k, v in CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        df = collocations_by_decade(spark, scratch_dir)
-        got = as_rows(df.collect())
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (collocations_by_decade, duckdb_sql.COLLOCATIONS_BY_DECADE_SQL),
+    (inconsistent_pairs, duckdb_sql.INCONSISTENT_PAIRS_SQL),
+    (unmatched_pairs, duckdb_sql.UNMATCHED_PAIRS_SQL),
+], ids=["ranking", "inconsistent", "unmatched"])
+def test_hot_first_word_is_split_and_exact(spark, scratch_dir, shuffled_joins, job, sql):
+    _corpus(spark, scratch_dir)
+    df = job(spark, scratch_dir)
+    got = as_rows(df.collect())
+    plan = df._jdf.queryExecution().executedPlan().toString()
     # the other pairs take shuffle joins, the hot word's pairs a broadcast join
     assert plan.count("SortMergeJoin") >= 2
     assert re.search(r"BroadcastHashJoin \[corpus#\d+, decade#\d+, w1#\d+\]", plan)
@@ -68,4 +77,4 @@ def test_hot_first_word_is_split_and_exact(spark, scratch_dir):
     con = duckdb.connect()
     for t in ("unigram_records", "bigram_records", "stop_list_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scratch_dir}/{t}.parquet/*.parquet')")
-    assert got == as_rows(con.execute(duckdb_sql.COLLOCATIONS_BY_DECADE_SQL).fetchall())
+    assert got == as_rows(con.execute(sql).fetchall())
