@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from collocate.plans import collocations, ingestion, profiles
+from collocate.plans import collocations, ingestion, profiles, saved_runs
 from collocate.sources import files
 from helpers import as_rows
 
@@ -71,3 +71,20 @@ def test_ranked_text_prints_large_scores_in_full(spark, scratch_dir):
     path = os.path.join(scratch_dir, "ranked")
     collocations.write_ranked_tsv(rows, path, ["decade", "rank"])
     assert [r.value for r in spark.read.text(path).collect()] == ["1990\t1\t15812345.250000"]
+
+
+def test_report_files_keep_the_order_of_lines(spark, scratch_dir):
+    lines = spark.createDataFrame([("eng", i, f"line {i}") for i in (3, 1, 2)] + [("heb", 4, "other")],
+                                  "corpus string, seq bigint, line string")
+    path = os.path.join(scratch_dir, "report")
+    collocations.write_report_files(lines, path)
+    assert _part_lines(os.path.join(path, "corpus=eng")) == ["line 1", "line 2", "line 3"]
+    assert _part_lines(os.path.join(path, "corpus=heb")) == ["other"]
+
+
+def test_stage_files_read_back_by_run(spark, scratch_dir):
+    rows = spark.createDataFrame([(7, 1990, "a", '"', 3, 5), (8, 2000, "b", "c", 1, 2)],
+                                 "run_id bigint, decade int, w1 string, w2 string, c12 bigint, c1 bigint")
+    path = os.path.join(scratch_dir, "stage")
+    saved_runs.write_stage_files(rows, path, "with_left")
+    assert as_rows(files.read_stage_tsv(spark, path, "with_left").collect()) == as_rows(rows.collect())
