@@ -13,17 +13,18 @@ from collocate.session import checkpoint_root
 def single_versions(docs: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id, text`` of the rows that can be compared by id, and their bytes.
 
-    Leaves out null ids and texts, and ids that stand for several texts.  Equal
-    rows stay, since they say the same.  One pass over the ids, the lengths and a
-    hash of the texts finds whether there are such ids at all; mostly there are
-    none and nothing needs a join.
+    Leaves out null ids and texts, and ids that stand for several texts.  Of equal
+    rows one stays.  One pass over the ids, the lengths and a hash of the texts finds
+    whether there are such ids at all; mostly there are none and no text is moved.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     text = F.xxhash64("text")
-    ids = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"), (F.min(text) != F.max(text)).alias("several"))
-    size, several = ids.agg(F.sum("bytes"), F.count_if("several")).first()
+    ids = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("n"), (F.min(text) != F.max(text)).alias("several"))
+    size, repeated, several = ids.agg(F.sum("bytes"), F.count_if(F.col("n") > 1), F.count_if("several")).first()
     if several:
         docs = docs.join(ids.filter("several"), "doc_id", "left_anti")
+    if repeated:
+        docs = docs.dropDuplicates(["doc_id"])
     return docs, size or 0
 
 

@@ -71,6 +71,21 @@ def test_a_path_names_one_passage_of_one_source(spark):
     assert sorted(map(tuple, found)) == [(3, 0, 30, 1, 0), (3, 30, 60, 2, 0)]
 
 
+def test_a_row_delivered_twice_loses_only_the_repeated_passage(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 2000)
+    groups, removed = [[], [], []], {}
+    for i in range(0, 400, 10):  # in some of them the shorter copy ends where a bucket does
+        passage, own = [f"p{i}_{j}" for j in range(60)], f"own{i} " * 5
+        part = passage[:30] if i % 20 else passage[30:]
+        twice = (i + 9, own + " ".join(passage))
+        for group, rows in zip(groups, [[(i + 1, " ".join(passage))], [(i + 5, " ".join(part)), twice], [twice]], strict=True):
+            group += rows
+        removed |= {i + 1: [0], i + 5: [30], i + 9: [60, 60]}
+    rows = spark.sparkContext.parallelize(groups, 3).flatMap(lambda group: group)
+    got = substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == sorted((doc, n) for doc, each in removed.items() for n in each)
+
+
 def test_ids_with_several_texts_are_left_alone(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text + " more"), (2, text), (3, text)], "doc_id bigint, text string")
