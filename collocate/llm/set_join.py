@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.llm import words as W
-from collocate.llm.documents import single_versions
+from collocate.llm.documents import KEY, Texts, numbered_texts
 from collocate.operators.components import connected_components
 from collocate.session import ensure_checkpoint_dir
 from collocate.tables import DOCUMENTS, read_table
@@ -248,14 +248,32 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     ``docs`` has ``doc_id`` (an integer) and ``text``.  Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id that links lead to, for
     every row with an id.  A text without words, or null, has no shingles and no
-    links.  Rows that share an id but not the text are left out of the join: they
-    get no shingles and their own id.  Equal rows count as one document.
+    links.  Rows that share an id but not the text are different documents.  Equal rows
+    count as one document.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    single, n_bytes = single_versions(docs)
-    buckets = max(1, n_bytes // BUCKET_BYTES)
+    texts = numbered_texts(docs)
+    found = texts.with_ids(_linked_texts(texts, shingle, similarity), "component_id")
+    return texts.rows.select("doc_id", KEY).filter("doc_id is not null").join(found, KEY, "left").select(
+        "doc_id", F.coalesce("size", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with only the first document of each component that links make.
+
+    That is the one with the smallest id; of several texts with that id, a hash of the
+    text decides.  Rows without an id stay, and so do all equal rows of a kept one.
+    """
+    texts = numbered_texts(docs)
+    others = _linked_texts(texts, shingle, similarity).filter(F.col("component_id") != F.col(KEY)).select(KEY)
+    return texts.rows.join(others, KEY, "left_anti").select(docs.columns)
+
+
+def _linked_texts(texts: Texts, shingle: int, similarity: int) -> DataFrame:
+    """``KEY, size, component_id`` of every numbered text; the component is a number too."""
+    ensure_checkpoint_dir(texts.rows.sparkSession)
+    buckets = max(1, texts.n_bytes // BUCKET_BYTES)
     sets = (
-        _index(single, shingle, buckets)
+        _index(texts.distinct, shingle, buckets)
         .groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, source int, shingles binary, ranks binary, docs binary, lengths binary, n_docs int, members binary")
         .groupBy("bucket").applyInArrow(_sets_of(similarity), "doc_id bigint, size bigint, same_as bigint, shingles array<bigint>")
         .checkpoint()
@@ -264,9 +282,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     # A copy may name a set that itself names an equal one sent by another task.
     named = sets.select(F.col("doc_id").alias("same_as"), F.col("same_as").alias("set"))
     found = sets.select("doc_id", "size", "same_as").join(named, "same_as").join(components.withColumnRenamed("doc_id", "set"), "set", "left")
-    found = found.select("doc_id", "size", F.coalesce("component", "set").alias("component_id"))
-    return docs.select("doc_id").filter("doc_id is not null").join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("size", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.select(F.col("doc_id").alias(KEY), "size", F.coalesce("component", "set").alias("component_id"))
 
 
 def _components(held: DataFrame, similarity: int) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.llm import words as W
-from collocate.llm.documents import saved, single_versions
+from collocate.llm.documents import KEY, numbered_texts, saved
 from collocate.tables import DOCUMENTS, read_table
 
 WINDOW = 13
@@ -159,10 +159,16 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``docs`` has ``doc_id`` (an integer) and ``text``.  Returns one row for each
     longest path: ``doc_id, start, end, source_id, source_start``, in words from 0,
-    ``end`` exclusive.  The source is the smallest id found for the passage.
+    ``end`` exclusive.  The source is the smallest id found for the passage.  Different
+    texts of one id are different documents, of which the passages name only the id.
     """
-    docs, size = single_versions(docs)
-    packed = _packed_edges(docs, window, max(1, size // BUCKET_BYTES))
+    texts = numbered_texts(docs)
+    return texts.with_ids(_passages(texts.distinct, texts.n_bytes, window), "doc_id", "source_id")
+
+
+def _passages(docs: DataFrame, n_bytes: int, window: int) -> DataFrame:
+    """Repeated passages of documents that each stand once in ``docs``."""
+    packed = _packed_edges(docs, window, max(1, n_bytes // BUCKET_BYTES))
     pieces = packed.groupBy("bucket").applyInArrow(_repeated, _PIECES)
     pieces = saved(pieces, "repeated-pieces").withColumn("shift", F.col("source_start") - F.col("start"))
     path = ["doc_id", "source_id", "shift"]
@@ -202,12 +208,15 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     All columns stay, with ``text`` shortened; ``n_words`` (before) and
     ``n_removed`` are added, or replaced if ``docs`` has such columns.  White space
     between kept words stays as it is.  A null text has no words and stays null.
-    Rows without an id, and rows that share an id but not the text, are left as
-    they are and are no source for others.  Equal rows get equal results.
+    Rows without an id are left as they are and are no source for others.  Rows that
+    share an id but not the text are different documents; which of them counts as the
+    earlier one is fixed by a hash of the text.  Equal rows get equal results.
     """
-    spans = repeated_passages(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    texts = numbered_texts(docs)
+    spans = _passages(texts.distinct, texts.n_bytes, window).groupBy(F.col("doc_id").alias(KEY)).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "__spans")
+    rows = texts.rows.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
+    joined = rows.join(spans, KEY, "left").select(*docs.columns, "__spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

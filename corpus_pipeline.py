@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from collocate.llm.contamination import with_contamination
 from collocate.llm.host_quality import kept_documents
 from collocate.llm.packing import packed_documents
-from collocate.llm.set_join import similar_documents
+from collocate.llm.set_join import without_similar_documents
 from collocate.llm.substring_dedup import without_repeated_passages
 from collocate.session import checkpoint_root
 from collocate.tables import DOCUMENTS, read_table
@@ -29,8 +29,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    others = similar_documents(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return without_similar_documents(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

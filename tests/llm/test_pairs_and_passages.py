@@ -86,11 +86,18 @@ def test_a_row_delivered_twice_loses_only_the_repeated_passage(spark, monkeypatc
     assert sorted((r.doc_id, r.n_removed) for r in got) == sorted((doc, n) for doc, each in removed.items() for n in each)
 
 
-def test_ids_with_several_texts_are_left_alone(spark):
-    text = " ".join(f"w{i}" for i in range(30))
-    docs = spark.createDataFrame([(1, text), (1, text + " more"), (2, text), (3, text)], "doc_id bigint, text string")
-    assert sorted((r.doc_id, r.n_removed) for r in substring_dedup.without_repeated_passages(docs).collect()) == [(1, 0), (1, 0), (2, 0), (3, 30)]
-    assert sorted(map(tuple, set_join.similar_documents(docs).collect())) == [(1, 0, 1), (1, 0, 1), (2, 26, 2), (3, 26, 2)]
+def test_ids_with_several_texts_are_compared_text_by_text(spark):
+    text, other, more = (" ".join(f"{w}{i}" for i in range(30)) for w in "wvu")
+    rows = [(1, text), (1, text + " more"), (2, text), (3, text), (3, other), (4, other), (5, more), (5, None), (6, more)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = substring_dedup.without_repeated_passages(docs).collect()
+    assert len(got) == len(rows)
+    assert sorted((r.doc_id, r.n_removed) for r in got if r.doc_id > 1) == [(2, 30), (3, 0), (3, 30), (4, 30), (5, 0), (5, 0), (6, 30)]
+    assert sorted(r.n_removed for r in got if r.doc_id == 1) == [0, 30]
+    assert {(r.doc_id, r.source_id) for r in substring_dedup.repeated_passages(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 3), (6, 5)}
+    assert sorted(map(tuple, set_join.similar_documents(docs).collect())) == [(1, 26, 1), (1, 27, 1), (2, 26, 1), (3, 26, 1), (3, 26, 3), (4, 26, 3), (5, 0, 5), (5, 26, 5), (6, 26, 5)]
+    kept = set_join.without_similar_documents(docs).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 5, 5] and {r.text for r in kept if r.doc_id == 3} == {other}
 
 
 def test_components_are_those_of_all_pairs(spark, bucket_bytes):
