@@ -46,7 +46,28 @@ def test_licence_notices(spark):
     texts = ["Code.\nReleased under the MIT license!\nmore", "licensed under the Apache License, version 2.0", "released under the moon", None, "", "This work is licensed under the GNU General Public License version 3 now"]
     found = licenses.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
     assert [[(n.passage, n.license) for n in r.notices] for r in found] == [[(1, "MIT")], [(0, "Apache-2.0")], [], [], [], [(0, "GPL-3.0")]]
-    assert found[0].notices[0].dice == 1 and found[5].notices[0].dice == pytest.approx(2 * 11 / 23)
+    assert found[0].notices[0].dice == 1 and found[5].notices[0].dice == 1
+
+
+def test_licences_are_found_within_longer_texts(spark):
+    templates = dict(licenses.NOTICES)  # the last one of each licence
+    prose = "some words of a page that says much else "
+    gpl = "This work is licensed under the GNU General Public License, version 2."
+    nd = "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."
+    texts = {
+        prose + "This project is released under the MIT License. " + prose + gpl: ["MIT", "GPL-2.0"],
+        "Copyright 2020 A. Body\n\n" + templates["MIT"].replace(". ", ".\n"): ["MIT"],
+        dict(reversed(licenses.NOTICES))["BSD-2-Clause"]: ["BSD-2-Clause"],
+        dict(reversed(licenses.NOTICES))["BSD-3-Clause"]: ["BSD-3-Clause"],
+        prose + "All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        nd: ["CC-BY-ND-4.0"],
+        gpl.replace(", version 2", " as version 3"): ["GPL-3.0"],
+        gpl.replace(", version 2", ""): ["GPL-1.0-or-later"],
+        "Released under the MIT License. " * 27: ["MIT"] * 27,
+        prose * 30: [],
+    }
+    found = licenses.with_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [n.license for n in r.notices] for r in found} == texts
 
 
 def test_url_rules_and_learnt_rules(spark):
