@@ -12,23 +12,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collocate.session import ensure_checkpoint_dir
 
 BLOCK_BYTES = 8 << 20
+TASK_BLOCKS = 16
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """A file of a store, by the path that Spark gives it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    store, name = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return store.open_input_file(name)
+
+
+def _reachable(path: str) -> bool:
+    try:
+        _opened(path).close()
+    except (OSError, ValueError, NotImplementedError, ImportError):
+        return False
+    return True
 
 
 def token_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, data`` of the flat files in a folder, each under 2 GB.
+    """``file, block, data`` of the flat files in a folder, whatever their size.
 
-    ``block_bytes`` must be a multiple of the bytes of an id.
+    ``block_bytes`` must be a multiple of the bytes of an id.  Each task reads only the
+    bytes of its own blocks.  Where Arrow has no access to the store, Spark reads whole
+    files instead, and fails on one of 2 GB or more.
     """
     files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes)))
-    return files.select(F.col("path").alias("file"), "content", blocks.alias("block")).select(
-        "file", "block", F.substring("content", (F.col("block") * block_bytes + 1).cast("int"), F.lit(block_bytes)).alias("data"))
+    last = F.floor((F.col("length") - 1) / block_bytes)
+    found = files.agg(F.min("path"), F.sum(last + 1)).first()
+    if found[0] and not _reachable(found[0]):
+        block = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda b: F.struct(b.alias("block"), F.substring("content", (b * block_bytes + 1).cast("int"), F.lit(block_bytes)).alias("data")))
+        return files.select(F.col("path").alias("file"), F.inline(block))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                with _opened(file) as opened:
+                    data = opened.read_at(block_bytes, block * block_bytes)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block], pa.int64()), pa.array([data], pa.binary())], names=["file", "block", "data"])
+
+    # Rows that name blocks are tiny, so their number and not their size tells how to deal them out.
+    blocks = found[1] or 1
+    tasks = max(-(-blocks // TASK_BLOCKS), min(blocks, 2 * spark.sparkContext.defaultParallelism))
+    named = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    return named.repartition(tasks).mapInArrow(read, "file string, block bigint, data binary")
 
 
 def document_lengths(blocks: DataFrame, end: int, id_bytes: int = 2) -> DataFrame:

@@ -161,6 +161,24 @@ def test_documents_across_blocks_are_counted_whole(spark, tmp_path):
     assert sorted((r.file[-1], *tuple(r)[1:]) for r in found) == sorted(expected)
 
 
+def test_flat_files_beyond_2_gb_are_counted(spark, tmp_path):
+    size = (2 << 30) + 64
+    with open(tmp_path / "large", "wb") as file:  # a sparse file: zeros take no room on the disk
+        for at in (10, size - 4):
+            file.seek(at)
+            file.write(np.uint16(7).tobytes())
+        file.truncate(size)
+    found = token_counts.document_lengths(token_counts.token_blocks(spark, str(tmp_path)), 7).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(0, 0, 5, True), (1, 6, size // 2 - 8, True), (2, size // 2 - 1, 1, False)]
+
+
+def test_flat_files_of_a_store_that_only_spark_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "_reachable", lambda path: False)
+    (tmp_path / "a").write_bytes(np.array([1, 7, 1, 1, 7], "<u2").tobytes())
+    found = token_counts.document_lengths(token_counts.token_blocks(spark, str(tmp_path), 4), 7).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(0, 0, 1, True), (1, 2, 2, True)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert host_quality.judged_documents(docs).count() == licenses.with_licenses(docs).count() == packing.packed_documents(docs).count() == 0
