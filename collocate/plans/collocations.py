@@ -294,7 +294,7 @@ def collocation_decade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_all_pairs(spark, data_dir)
     key = ["corpus", "decade", "w1", "w2"]
     before = scored.select(*key, F.col("llr").alias("llr_before"))
-    after = scored.select("corpus", (F.col("decade") - 10).alias("decade"), "w1", "w2",
+    after = scored.select("corpus", F.try_subtract("decade", F.lit(10)).alias("decade"), "w1", "w2",
                           F.col("llr").alias("llr_after"))
     return before.join(after, key).select(
         *key, "llr_before", "llr_after", (F.col("llr_after") - F.col("llr_before")).alias("change")

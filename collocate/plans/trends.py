@@ -27,11 +27,11 @@ def rank_changes(top: DataFrame) -> DataFrame:
     """
     key = ["corpus", "decade", "w1", "w2"]
     before = top.select(*key, F.col("rank").alias("rank_before"))
-    after = top.select("corpus", (F.col("decade") - 10).alias("decade"), "w1", "w2",
+    after = top.select("corpus", F.try_subtract("decade", F.lit(10)).alias("decade"), "w1", "w2",
                        F.col("rank").alias("rank_after"))
     decades = top.select("corpus", "decade").distinct()
     both_present = decades.join(
-        decades.select("corpus", (F.col("decade") - 10).alias("decade")), ["corpus", "decade"]
+        decades.select("corpus", F.try_subtract("decade", F.lit(10)).alias("decade")), ["corpus", "decade"]
     )
     changed = before.join(after, key, "full").filter(
         F.col("rank_before").isNull() | F.col("rank_after").isNull()

@@ -7,7 +7,7 @@ the test; the expected values follow from the scoring rules by hand.
 import pytest
 from pyspark.sql import functions as F
 
-from collocate.operators import association
+from collocate.operators import association, counts
 from collocate.plans.collocations import BY_DECADE, NgramInputs, ranked, scored_pairs, slice_counts
 from collocate.sources import records
 from collocate.sources.stoplists import EmptyStopListError, require_words, stop_words_from_lines
@@ -69,7 +69,7 @@ def test_empty_stop_list_fails(spark):
 
 def test_word_counts_and_totals(spark):
     sc = slice_counts(_inputs(spark), BY_DECADE)
-    totals = {r.decade: r.n for r in sc.totals.collect()}
+    totals = {r.decade: r.n for r in counts.slice_totals(sc.words, sc.group).collect()}
     assert totals == {1960: 6, 1970: 0, 1980: 5, 1990: 1000, 2000: 100}
     assert sc.words.count() == 15
     assert sc.words.filter((F.col("decade") == 1990) & (F.col("word") == "new")).first()["count"] == 50
@@ -78,7 +78,7 @@ def test_word_counts_and_totals(spark):
 def test_rows_left_after_each_step(spark):
     sc = slice_counts(_inputs(spark), BY_DECADE)
     assert sc.pairs.count() == 13
-    outcomes = association.classify_pairs(sc.pairs, sc.words, sc.totals, sc.group)
+    outcomes = association.classify_pairs(sc.pairs, sc.words, counts.slice_totals(sc.words, sc.group), sc.group)
     got = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
     assert got == {"no_w1": 1, "neg_w1": 1, "no_w2": 1, "no_total": 1, "negative_cell": 2, "scored": 7}
 
