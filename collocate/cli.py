@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from collocate.plans import (
     approximate,
     collocations,
+    frequency_breaks,
     ingestion,
+    judges,
     judgments,
     lexicon,
+    misreadings,
+    next_words,
     phrases,
     profiles,
     saved_runs,
     significance,
+    similar_words,
     text_files,
     trends,
 )
@@ -77,6 +82,11 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "word_usage_change": (lexicon.word_usage_change, _parquet),
     "decade_keywords": (lexicon.decade_keywords, _ranked_text(["corpus", "decade", "rank"])),
     "stop_list_suggestions": (lexicon.stop_list_suggestions, _parquet),
+    "misread_words": (misreadings.misread_words, _parquet),
+    "word_frequency_breaks": (frequency_breaks.word_frequency_breaks, _parquet),
+    "smoothed_next_words": (next_words.smoothed_next_words, _partitioned_parquet("corpus")),
+    "similar_words": (similar_words.similar_words, _partitioned_parquet("corpus")),
+    "judge_reliability": (judges.judge_reliability, _parquet),
     "longer_phrases": (phrases.longer_phrases, _parquet),
     "find_collocations_in_files": (phrases.find_collocations_in_files, _parquet),
     "inconsistent_pairs": (collocations.inconsistent_pairs, _parquet),

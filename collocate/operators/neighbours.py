@@ -35,11 +35,15 @@ def _left_out(words: pd.Series) -> pd.Series:
 
 
 def _entries(words: DataFrame, word: str, whole: int, cut: int) -> DataFrame:
-    """A row for each hash of a word and each way it may match; ``<word>_cut`` is the place left out."""
+    """A row for each hash of a word and each way it may match; ``<word>_cut`` is the place left out.
+
+    The word itself, which may be long, is replaced by ``<word>_id``.
+    """
     hashes = F.pandas_udf(_left_out, "array<bigint>")(word)
     place = f"{word}_cut"
     ways = F.when(F.col(place) == 0, F.array(F.lit(whole))).otherwise(F.array(F.col(place), F.lit(cut)))
-    return words.select("*", F.posexplode(hashes).alias(place, "_hash")).withColumn("_way", F.explode(ways))
+    rest = [c for c in words.columns if c != word]
+    return words.select(*rest, F.xxhash64(word).alias(f"{word}_id"), F.posexplode(hashes).alias(place, "_hash")).withColumn("_way", F.explode(ways))
 
 
 def _without(word: str) -> Column:
@@ -53,10 +57,13 @@ def one_edit_apart(first: DataFrame, second: DataFrame, group: list[str], word:
 
     An edit inserts, deletes or replaces one character (code point).  ``first`` has its
     word in column ``word``, ``second`` in ``other``; both have the columns ``group``, in
-    which pairs agree, and no others in common.  A pair may be found more than once, as
+    which pairs agree, and no others in common; both are read twice.  A pair may be found more than once, as
     several edits can lead from one word to the other.  Words must not be null.
     """
     left = _entries(first, word, _SECOND_LONGER, _FIRST_LONGER)
     right = _entries(second, other, _FIRST_LONGER, _SECOND_LONGER)
-    found = left.join(right, [*group, "_hash", "_way"]).filter((F.col(word) != F.col(other)) & (_without(word) == _without(other)))
-    return found.drop("_hash", "_way", f"{word}_cut", f"{other}_cut")
+    found = left.join(right, [*group, "_hash", "_way"]).drop("_hash", "_way")
+    for table, name in ((first, word), (second, other)):
+        found = found.join(table.select(*group, name, F.xxhash64(name).alias(f"{name}_id")), [*group, f"{name}_id"])
+    same = (F.col(word) != F.col(other)) & (_without(word) == _without(other))
+    return found.filter(same).drop(*(f"{name}_{part}" for name in (word, other) for part in ("id", "cut")))

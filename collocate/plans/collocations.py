@@ -161,8 +161,8 @@ def collocations_from_record_files(
     ``stop_lists`` the text files of stop words.  Every record counts.
     """
     inputs = NgramInputs(
-        unigrams=records.unigram_decades(records.parse_unigrams(raw_records_from_files(spark, unigrams))),
-        bigrams=records.bigram_decades(records.parse_bigrams(raw_records_from_files(spark, bigrams))),
+        unigrams=records.unigram_decades(records.parse_unigrams(raw_records_from_files(spark, unigrams, delivered=False))),
+        bigrams=records.bigram_decades(records.parse_bigrams(raw_records_from_files(spark, bigrams, delivered=False))),
         stop=stop_words_from_files(spark, stop_lists),
     )
     return ranked(slice_counts(inputs, BY_DECADE), k)

@@ -699,3 +699,29 @@ known AS (SELECT w1, w2, MAX(llr) AS best_llr FROM ({COLLOCATIONS_BY_DECADE_SQL}
 SELECT a.path, a.line_no, a.pos, w1, w2, best_llr FROM t a
 JOIN t b ON a.path = b.path AND a.line_no = b.line_no AND b.pos = a.pos + 1
 JOIN known ON w1 = a.token AND w2 = b.token"""
+
+SMOOTHED_NEXT_WORDS_SQL = f"""
+WITH {BIGRAM_OUTCOMES_CTE},
+c AS (SELECT corpus, w1, w2, SUM(cnt) AS c FROM b_out WHERE outcome = 'ok' GROUP BY ALL HAVING SUM(cnt) > 0),
+a AS (SELECT corpus, w1, SUM(c) AS ca, COUNT(*) AS f FROM c GROUP BY ALL),
+k AS (SELECT corpus, COUNT(*) AS pairs, coalesce(COUNT(*) FILTER (c = 1) / nullif(COUNT(*) FILTER (c = 1)
+      + 2 * COUNT(*) FILTER (c = 2), 0), 0) AS d FROM c GROUP BY ALL),
+b AS (SELECT corpus, w2, COUNT(*) AS s FROM c GROUP BY ALL),
+p AS (SELECT a.corpus, a.w1 AS word, b.w2 AS next_word, coalesce(c.c, 0) AS count,
+             (greatest(coalesce(c.c, 0) - d, 0) + d * f * (s / pairs)) / ca AS p
+      FROM a JOIN b USING (corpus) JOIN k USING (corpus) LEFT JOIN c ON c.corpus = a.corpus AND c.w1 = a.w1 AND c.w2 = b.w2)
+SELECT corpus, word, next_word, rank, p, CAST(count AS BIGINT) AS count FROM (SELECT *, CAST(row_number() OVER (
+  PARTITION BY corpus, word ORDER BY round(p, 12) DESC, next_word) AS INTEGER) AS rank FROM p) WHERE rank <= 10"""
+
+SIMILAR_WORDS_SQL = f"""
+{ALL_YEARS_SCORED_CTE},
+good AS (
+  SELECT *, ln(CAST(c12 AS DOUBLE) * n / (CAST(c1 AS DOUBLE) * c2)) AS a FROM scored WHERE c12 > 0 AND {_ABOVE}),
+e AS (SELECT corpus, w1 AS word, 'after' AS side, w2 AS partner, a FROM good
+      UNION ALL SELECT corpus, w2, 'before', w1, a FROM good),
+size AS (SELECT corpus, word, sqrt(SUM(a * a)) AS len FROM e GROUP BY ALL HAVING COUNT(*) >= 20),
+w AS (SELECT corpus, word, side, partner, a / len AS a FROM e JOIN size USING (corpus, word)),
+sim AS (SELECT x.corpus, x.word, y.word AS neighbour, SUM(x.a * y.a) AS similarity FROM w x JOIN w y
+  ON x.corpus = y.corpus AND x.side = y.side AND x.partner = y.partner AND x.word <> y.word GROUP BY ALL)
+SELECT corpus, word, neighbour, rank, similarity FROM (SELECT *, CAST(row_number() OVER (
+  PARTITION BY corpus, word ORDER BY round(similarity, 12) DESC, neighbour) AS INTEGER) AS rank FROM sim) WHERE rank <= 10"""

@@ -29,14 +29,14 @@ BAD = "bad"
 PAIR_KEY = ["corpus", "w1", "w2"]
 
 
-def _strip_ws(col: str):
+def strip_ws(col: str):
     return F.regexp_replace(F.col(col), f"^{WS_RUN}|{WS_RUN}\\z", "")
 
 
 def judged_pairs(judgments: DataFrame) -> DataFrame:
     """``corpus, w1, w2, verdict``: one row per judged pair, majority verdict."""
     votes = judgments.select(
-        "corpus", _strip_ws("w1").alias("w1"), _strip_ws("w2").alias("w2"), "verdict"
+        "corpus", strip_ws("w1").alias("w1"), strip_ws("w2").alias("w2"), "verdict"
     )
     tally = votes.groupBy(*PAIR_KEY).agg(
         F.count_if(F.col("verdict") == GOOD).alias("_good"),

@@ -25,7 +25,7 @@ ENTRIES = 10
 KEYWORDS = 100
 
 
-def _both_words(pairs: DataFrame, word: str, *keep: str | Column) -> DataFrame:
+def both_words(pairs: DataFrame, word: str, *keep: str | Column) -> DataFrame:
     """Two rows a pair: each of its words with ``side`` and ``partner``, the word on that side."""
 
     def entry(own: str, side: str, other: str) -> Column:
@@ -37,7 +37,7 @@ def _both_words(pairs: DataFrame, word: str, *keep: str | Column) -> DataFrame:
 def dictionary_entries(scored: DataFrame, k: int = ENTRIES) -> DataFrame:
     """The ``k`` partners most strongly tied to each word, after it and before it."""
     attracted = scored.filter(above_chance("c12", "c1", "c2", "n"))
-    entries = _both_words(attracted, "headword", "corpus", "llr", "c12")
+    entries = both_words(attracted, "headword", "corpus", "llr", "c12")
     best = top_k(entries, ["corpus", "headword", "side"], [F.round("llr", SCORE_DECIMALS).desc(), F.col("partner")], k)
     return best.select("corpus", "headword", "side", "partner", F.col("rank").cast("int"), "llr", "c12")
 
@@ -60,7 +60,7 @@ def usage_change(scored: DataFrame) -> DataFrame:
     """
     attracted = scored.filter((F.col("c12") > 0) & above_chance("c12", "c1", "c2", "n"))
     weight = F.log1p(excess_over_chance("c12", "c1", "c2", "n")).alias("weight")
-    entries = _both_words(attracted, "word", "corpus", "decade", weight)
+    entries = both_words(attracted, "word", "corpus", "decade", weight)
     none = F.lit(None).cast("double")
     halves = F.array(
         F.struct(F.col("decade").alias("d"), F.col("weight").alias("old"), none.alias("new")),

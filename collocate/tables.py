@@ -15,6 +15,7 @@ STOP_LIST_LINES = "stop_list_lines"
 STAGE_LINES = "stage_lines"
 TEXT_FILES = "text_files"
 PAIR_JUDGMENTS = "pair_judgments"
+DECADE_JUDGMENTS = "decade_judgments"
 DOCUMENTS = "documents"
 
 

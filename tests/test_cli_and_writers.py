@@ -88,3 +88,23 @@ def test_stage_files_read_back_by_run(spark, scratch_dir):
     path = os.path.join(scratch_dir, "stage")
     saved_runs.write_stage_files(rows, path, "with_left")
     assert as_rows(files.read_stage_tsv(spark, path, "with_left").collect()) == as_rows(rows.collect())
+
+
+def test_pair_stage_files_read_back(spark, small_dir, scratch_dir):
+    rows = profiles.bigram_decade_job(spark, small_dir)
+    path = os.path.join(scratch_dir, "pairs")
+    profiles.write_bigram_stage(rows, path)
+    for corpus in ("eng", "heb"):
+        back = files.read_stage_tsv(spark, os.path.join(path, f"corpus={corpus}"), "bigram_counts", run_id=1)
+        want = rows.filter(f"corpus = '{corpus}'").select("decade", "w1", "w2", "c12")
+        assert as_rows(back.select(want.columns).collect()) == as_rows(want.collect())
+
+
+def test_ranked_runs_are_written_by_run_and_rank(spark, scratch_dir):
+    rows = spark.createDataFrame([(7, 1990, "b", "c", 2.5, 3, 4, 5, 90, 2), (7, 1990, '"', "é", 8.0, 3, 4, 5, 90, 1), (8, 2000, "x", "y", 1e9, 1, 1, 1, 9, 1)],
+                                 "run_id bigint, decade int, w1 string, w2 string, llr double, c12 bigint, c1 bigint, c2 bigint, n bigint, rank int")
+    path = os.path.join(scratch_dir, "runs")
+    saved_runs.write_ranked_runs(rows, path)
+    lines = _part_lines(os.path.join(path, "run_id=7"))
+    assert [line.split("\t")[1:3] for line in lines] == [['"', "é"], ["b", "c"]]
+    assert _part_lines(os.path.join(path, "run_id=8"))[0].split("\t")[3] == "1000000000.000000"

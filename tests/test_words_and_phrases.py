@@ -61,6 +61,8 @@ def test_equal_offsets_in_two_sequence_files_are_two_records(spark, scratch_dir)
         spark.sparkContext.parallelize(records, 1).saveAsSequenceFile(os.path.join(scratch_dir, "eng", name))
     raw = raw_records_from_files(spark, {"eng": os.path.join(scratch_dir, "eng")})
     assert {r.shard for r in raw.collect()} == {"one/part-00000", "two/part-00000"}
+    assert raw.filter("delivered_at > '2000-01-01'").count() == 6
+    assert raw_records_from_files(spark, {"eng": os.path.join(scratch_dir, "eng", "one")}, delivered=False).select("shard").distinct().collect() == [("part-00000",)]
     again = raw.withColumn("delivered_at", F.timestamp_add("DAY", F.lit(1), "delivered_at"))
     assert latest_versions(raw.unionByName(again)).count() == 6
 
