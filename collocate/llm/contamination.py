@@ -74,7 +74,9 @@ class BenchmarkScanner:
 def offsets(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Word spans as character offsets in the original text."""
     at = [m.span() for m in _WORD.finditer(text)]
-    return [(len(text[: at[a][0]].decode()), len(text[: at[b - 1][1]].decode())) for a, b in spans]
+    # Every byte that does not continue a character begins one.
+    characters = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
+    return [(int(characters[at[a][0]]), int(characters[at[b - 1][1]])) for a, b in spans]
 
 
 _HITS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("from", pa.int32()), ("to", pa.int32())]))

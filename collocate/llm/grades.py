@@ -84,7 +84,8 @@ def fit(slots: np.ndarray, counts: np.ndarray, grades: np.ndarray, n_grades: int
 def fitted(examples: DataFrame, n_grades: int, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
     """``fit`` on ``sample`` rows of ``examples`` (``text, grade``), chosen by a hash of the text.
 
-    Grades are integers from 0; null texts and grades are left out.
+    Grades are integers from 0; null texts and grades are left out.  Without any example
+    all chances are one half.
     """
     examples = examples.filter("text is not null and grade is not null").orderBy(F.xxhash64("text", "grade")).limit(sample)
 
@@ -102,7 +103,7 @@ def fitted(examples: DataFrame, n_grades: int, sample: int = SAMPLE) -> tuple[np
 
     rows = examples.select("text", "grade").mapInArrow(extract, "slots binary, counts binary, grades binary").groupBy().applyInArrow(train, "weights binary, thresholds binary").collect()
     if not rows:
-        raise ValueError("no graded examples")
+        return np.zeros(1 << BITS, np.float32), np.zeros(n_grades - 1)
     return np.frombuffer(rows[0].weights, np.float32), np.frombuffer(rows[0].thresholds)
 
 

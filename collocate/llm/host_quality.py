@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.llm.documents import saved
 from collocate.operators.joins import bounded_broadcast
 from collocate.session import ensure_checkpoint_dir
 from collocate.tables import DOCUMENTS, read_table
@@ -111,8 +112,8 @@ def judged_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     judged = measured(docs).drop("text").checkpoint()  # texts are measured once; what stays is small
-    rejected = host_verdicts(judged, host).select(host, F.col("rejected").alias("__rejected"))
-    judged = judged.join(rejected, host, "left")
+    rejected = host_verdicts(judged, host).filter("rejected").select(host, F.lit(True).alias("__rejected")).checkpoint()
+    judged = judged.join(bounded_broadcast(rejected), host, "left")
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("__rejected", F.lit(False))).drop("__rejected")
 
 
@@ -120,9 +121,11 @@ def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``judged_documents`` keeps, unchanged."""
     ensure_checkpoint_dir(docs.sparkSession)
     row = docs.select(F.struct(*docs.columns).alias("row"), "text", F.col(host).alias("host"))
-    rejected = host_verdicts(measured(row.select("text", "host")), "host").filter("rejected").select("host").checkpoint()
+    # Texts are measured once; of those that fail, only the failure is kept.
+    judged = saved(measured(row).select("host", "base_failed", F.when(~F.col("base_failed"), F.col("row")).alias("row")), "judged-documents")
+    rejected = host_verdicts(judged.select("host", "base_failed"), "host").filter("rejected").select("host").checkpoint()
     # Few hosts are ever rejected; a counted broadcast spares the texts a shuffle by host.
-    return measured(row).filter("not base_failed").join(bounded_broadcast(rejected), "host", "left_anti").select("row.*")
+    return judged.filter("not base_failed").join(bounded_broadcast(rejected), "host", "left_anti").select("row.*")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

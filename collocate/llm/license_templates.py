@@ -36,6 +36,19 @@ NOTICES = [
     ("MPL-2.0", 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.'),
 ]
 
+# The notice at the head of source files under the GNU licences.
+_GNU = {
+    "GPL": ("General", "2 3"),
+    "LGPL": ("Lesser General", "2.1 3"),
+    "AGPL": ("Affero General", "3"),
+}
+for _kind, (_name, _versions) in _GNU.items():
+    for _version in _versions.split():
+        NOTICES.append((
+            f"{_kind}-{_version if '.' in _version else _version + '.0'}-or-later",
+            f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the "
+            f"Free Software Foundation, either version {_version} of the License, or (at your option) any later version."))
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",

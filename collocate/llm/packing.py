@@ -84,12 +84,14 @@ _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
 def token_pieces(docs: DataFrame, length: int, end: int, tokenizer: str | None) -> DataFrame:
     """Each document's ids, closed by ``end``, in pieces of at most ``length``.
 
+    Strings of special tokens in a text get the ids of these tokens.
+
     A longer document's first piece takes the rest, so all others are full.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = Encoder(definition.value, special=True)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -120,7 +122,8 @@ def packed_documents(docs: DataFrame, length: int = LENGTH, end: int = END, toke
         group = table["group"][0].as_py()
         return table.drop(["group"]).append_column("sequence_id", pa.array((group << 32) + bins)).append_column("offset", pa.array(places))
 
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
+    # By row number, not by value, so that equal rows are dealt out as well.
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("group")
     return pieces.select("*", group).groupBy("group").applyInArrow(pack, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
 
 

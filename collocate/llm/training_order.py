@@ -49,7 +49,9 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, length: int = LENGTH, end: int = END, tokenizer: str | None = None) -> DataFrame:
-    """``part, number, ids``: the texts' ids in sequences of ``length``, 2 bytes an id.
+    """``part, number, ids``: the texts' ids in sequences of ``length``.
+
+    An id takes 2 bytes, or 4 with a tokenizer of more than 65,536 ids.
 
     Each text is closed by ``end``.  A part holds the texts that one task reads, and its
     last sequence is filled up with ``end``.  A null or empty text is ``end`` alone.
@@ -57,7 +59,8 @@ def token_sequences(docs: DataFrame, length: int = LENGTH, end: int = END, token
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, rest = Encoder(definition.value), TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
+        encoder, part, number = Encoder(definition.value), TaskContext.get().partitionId(), 0
+        rest = np.zeros(0, encoder.id_type)
 
         def batch_of(ids: np.ndarray, first: int) -> pa.RecordBatch:
             data = [row.tobytes() for row in ids.reshape(-1, length)]
@@ -66,14 +69,14 @@ def token_sequences(docs: DataFrame, length: int = LENGTH, end: int = END, token
         for batch in batches:
             pieces = [rest]
             for text in batch.column(0).to_pylist():
-                pieces += [encoder.encode(text).astype("<u2"), np.array([end], "<u2")]
+                pieces += [encoder.encode(text).astype(encoder.id_type), np.array([end], encoder.id_type)]
             ids = np.concatenate(pieces)
             full = len(ids) // length * length
             if full:
                 yield batch_of(ids[:full], number)
             number, rest = number + full // length, ids[full:].copy()
         if len(rest):
-            yield batch_of(np.append(rest, np.full(length - len(rest), end, "<u2")), number)
+            yield batch_of(np.append(rest, np.full(length - len(rest), end, encoder.id_type)), number)
 
     return docs.select("text").mapInArrow(cut, "part int, number bigint, ids binary")
 

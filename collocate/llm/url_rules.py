@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.llm.documents import saved
+from collocate.operators.joins import bounded_broadcast
 from collocate.tables import read_table
 
 SUPPORT = 0.002  # of all labelled pages
@@ -44,7 +46,10 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def learnt_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Token combinations that foretell a bad page: ``tokens, key, confidence, support``.
+    """Tokens and token combinations that foretell a bad page: ``tokens, key, confidence, support``.
+
+    ``support`` bounds the search for combinations; a single token needs 20 bad examples
+    only, however many pages there are.
 
     ``labelled`` has ``tokens`` and ``bad``.  A rule that another one makes needless, as
     that needs fewer of its tokens, is left out, and so is one with under 20 examples.  ``key`` is the rule's rarest token.
@@ -54,8 +59,14 @@ def learnt_rules(labelled: DataFrame, support: float = SUPPORT, confidence: floa
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, LEAST_PAGES / n)), minConfidence=confidence).fit(items)
     rules = model.associationRules.filter((F.element_at("consequent", 1) == _BAD) & (F.col("lift") > 1) & (F.col("support") * n > LEAST_PAGES - 0.5)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     frequency = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    examples = labelled.filter("bad is not null").select("bad", F.explode(F.array_distinct("tokens")).alias("token"))
+    single = examples.groupBy("token").agg(F.count("*").alias("pages"), F.count_if("bad").alias("found"))
+    share, overall = F.col("found") / F.col("pages"), F.lit(labelled.filter("bad").count() / n)
+    single = single.filter((F.col("found") >= LEAST_PAGES) & (share >= confidence) & (share > overall))
+    single = single.select(F.array("token").alias("tokens"), F.col("token").alias("key"), share.alias("confidence"), (F.col("found") / n).alias("support"))
+    rules = rules.filter(F.size("tokens") > 1)
     keys = rules.select("tokens", F.explode("tokens").alias("token")).join(frequency, "token").groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    rules = rules.join(keys, "tokens")
+    rules = rules.join(keys, "tokens").select("tokens", "key", "confidence", "support").unionByName(single)
     # Rules that contain another rule have its key among their tokens.
     wider = rules.select("tokens", F.explode("tokens").alias("key")).alias("wide").join(rules.select(F.col("tokens").alias("narrow"), "key"), "key").filter((F.size("narrow") < F.size("tokens")) & (F.size(F.array_except("narrow", "tokens")) == 0))
     return rules.join(wider.select("tokens").distinct(), "tokens", "left_anti")
@@ -84,7 +95,8 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     urls = urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     examples = urls.select("page_id", "tokens").join(labels.select("page_id", "bad"), "page_id")
     blocked = matched(urls, learnt_rules(examples, support, confidence))
-    urls = urls.join(blocked, "tokens", "left")
+    # Few sets of tokens are blocked; a counted broadcast leaves the pages of a large host where they are.
+    urls = urls.join(bounded_broadcast(saved(blocked, "blocked-urls")), "tokens", "left")
 
     fits = [
         F.when(((F.col("host") == h) | F.col("host").endswith(f".{h}")) & F.col("path").startswith(p), F.struct(F.lit(h + p).alias("rule"), F.lit(v).alias("verdict")))

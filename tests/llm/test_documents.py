@@ -70,6 +70,13 @@ def test_licences_are_found_within_longer_texts(spark):
     assert {r.text: [n.license for n in r.notices] for r in found} == texts
 
 
+def test_notices_of_source_files(spark):
+    notice = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    kinds = {("program", "General", "3"): "GPL-3.0-or-later", ("program", "General", "2"): "GPL-2.0-or-later", ("library", "Lesser General", "2.1"): "LGPL-2.1-or-later", ("program", "Affero General", "3"): "AGPL-3.0-or-later"}
+    docs = spark.createDataFrame([("# " + notice.format(*k).replace(" under", "\n# under") + "\ncode follows", v) for k, v in kinds.items()], "text string, expected string")
+    assert [[n.license for n in r.notices] for r in licenses.with_licenses(docs).collect()] == [[v] for v in kinds.values()]
+
+
 def test_url_rules_and_learnt_rules(spark):
     urls = {1: "https://A.Example.com/en/x?q", 2: "http://www.example.com/en/", 3: "http://x.net/es/1#t", 4: "http://x.net/de/1", 5: None, 6: "no scheme", 7: "ftp://com?x/", 8: "http://notexample.com/en/1"}
     pages = [(k, u) for k, u in urls.items()] + [(100 + i, f"http://h{i % 7}.casino.org/win/{i}") for i in range(60)] + [(200 + i, f"http://h{i % 7}.org/read/{i}") for i in range(60)]
@@ -83,6 +90,18 @@ def test_url_rules_and_learnt_rules(spark):
     assert {got[100 + i][3] for i in range(60)} == {"block"} and {got[200 + i][3] for i in range(60)} == {"allow"}
 
 
+def test_single_tokens_need_no_share_of_all_pages(spark):
+    pages = [([f"w{i % 900}", "shared"], False) for i in range(30_000)] + [(["rare", f"r{i % 5}"], i > 0) for i in range(25)]
+    rules = url_rules.learnt_rules(spark.createDataFrame(pages, "tokens array<string>, bad boolean"), support=0.002)
+    assert [(r.tokens, r.key, r.confidence) for r in rules.collect()] == [(["rare"], "rare", 0.96)]
+
+
+def test_grades_without_examples(spark):
+    docs = spark.createDataFrame([("some text", 1), (None, 2)], "text string, grade int")
+    found = grades.graded(docs, *grades.fitted(docs.limit(0), 3)).collect()
+    assert [r.above for r in found] == [[0.5, 0.5]] * 2
+
+
 def test_grades_hold_out(spark):
     rng = random.Random(1)
 
@@ -100,6 +119,20 @@ def test_grades_hold_out(spark):
     assert all(r.expected_grade == pytest.approx(sum(r.above)) for r in held)
 
 
+def test_ids_equal_the_tokenizer_s():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(11)
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    bits = ["<|endoftext|>", "\n", "\n\n", " ", "  ", "\x1c", "\u2003", "word", "é", "12", "'s", "\t" * 12_000, " " * 9_999, " " * 10_000, " " * 10_001, "\u3000" * 15_000]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(1, 9))) for _ in range(400)] + ["a" + "\n" * 5_000_000 + "b", "\n" * 1_000_000]
+    special, plain = Encoder(tokenizer_json(), special=True), Encoder(tokenizer_json())
+    assert all(special.encode(t).tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+    tokenizer.encode_special_tokens = True
+    assert all(plain.encode(t).tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+    assert plain.id_type == "<u2"
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = np.random.default_rng(2)
     for capacity in (1, 7, 64, 100):
@@ -119,7 +152,6 @@ def test_packed_pieces_give_back_every_text(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     pieces = packing.packed_documents(docs).toPandas()
     for doc, own in pieces[pieces.doc_id > 0].groupby("doc_id"):
         ids = np.array([*tokenizer.encode(TEXTS[int(doc)] or "", add_special_tokens=False).ids, 2], "<u4")
@@ -185,5 +217,5 @@ def test_empty_tables(spark):
     assert training_order.training_shards(training_order.token_sequences(docs), 1).count() == 0
     pages, labels = spark.createDataFrame([], "page_id bigint, url string"), spark.createDataFrame([], "page_id bigint, bad boolean")
     assert url_rules.judged_urls(pages, labels).count() == 0
-    with pytest.raises(ValueError, match="no graded examples"):
-        grades.fitted(docs.selectExpr("text", "1 AS grade"), 2)
+    weights, thresholds = grades.fitted(docs.selectExpr("text", "1 AS grade"), 2)
+    assert not weights.any() and not thresholds.any()
