@@ -24,8 +24,10 @@ from collocate.plans import (
     approximate,
     collocations,
     frequency_breaks,
+    gapped_phrases,
     ingestion,
     judges,
+    judgment_evidence,
     judgments,
     lexicon,
     misreadings,
@@ -39,6 +41,7 @@ from collocate.plans import (
     trends,
 )
 from collocate.sources import stoplists
+from collocate.streaming import alerts
 from collocate.streaming import counts as stream_counts
 from collocate.streaming import ingest as stream_ingest
 from collocate.streaming import refresh as stream_refresh
@@ -87,6 +90,10 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "smoothed_next_words": (next_words.smoothed_next_words, _partitioned_parquet("corpus")),
     "similar_words": (similar_words.similar_words, _partitioned_parquet("corpus")),
     "judge_reliability": (judges.judge_reliability, _parquet),
+    "counts_known_at_judgment": (judgment_evidence.counts_known_at_judgment, _parquet),
+    "gapped_phrases": (gapped_phrases.gapped_phrases, _parquet),
+    "word_communities": (trends.word_communities, _parquet),
+    "silent_shard_alerts": (alerts.silent_shard_alerts, _parquet),
     "longer_phrases": (phrases.longer_phrases, _parquet),
     "find_collocations_in_files": (phrases.find_collocations_in_files, _parquet),
     "inconsistent_pairs": (collocations.inconsistent_pairs, _parquet),

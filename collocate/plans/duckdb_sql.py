@@ -725,3 +725,42 @@ sim AS (SELECT x.corpus, x.word, y.word AS neighbour, SUM(x.a * y.a) AS similari
   ON x.corpus = y.corpus AND x.side = y.side AND x.partner = y.partner AND x.word <> y.word GROUP BY ALL)
 SELECT corpus, word, neighbour, rank, similarity FROM (SELECT *, CAST(row_number() OVER (
   PARTITION BY corpus, word ORDER BY round(similarity, 12) DESC, neighbour) AS INTEGER) AS rank FROM sim) WHERE rank <= 10"""
+
+SILENT_SHARD_ALERTS_SQL = """
+WITH deliveries AS (
+  SELECT 'unigram_records' AS source, shard, delivered_at FROM unigram_records
+  UNION SELECT 'bigram_records', shard, delivered_at FROM bigram_records),
+steps AS (
+  SELECT source, shard, delivered_at AS last_delivery, delivered_at + INTERVAL 7 DAY AS alert_at,
+         lead(delivered_at) OVER (PARTITION BY source, shard ORDER BY delivered_at) AS resumed_at
+  FROM deliveries)
+SELECT * FROM steps
+WHERE coalesce(resumed_at, (SELECT max(delivered_at) FROM deliveries)) > alert_at"""
+
+
+def _known_then(outcomes: str) -> str:
+    """Each judgment with the latest version of every record that it could know."""
+    return f"""
+  SELECT j.judgment_id, r.* FROM judged j JOIN {outcomes} r ON r.delivered_at <= j.judged_at
+  QUALIFY row_number() OVER (PARTITION BY j.judgment_id, r.shard, r.rec_key
+                             ORDER BY r.delivered_at DESC, r.value ASC NULLS LAST) = 1"""
+
+
+COUNTS_KNOWN_AT_JUDGMENT_SQL = f"""
+WITH {UNIGRAM_OUTCOMES_CTE},
+{BIGRAM_OUTCOMES_CTE},
+judged AS (
+  SELECT judgment_id, corpus, judged_at,
+         regexp_replace(w1, '^{WS}|{WS}$', '', 'g') AS w1, regexp_replace(w2, '^{WS}|{WS}$', '', 'g') AS w2
+  FROM pair_judgments),
+known_u AS ({_known_then("u_out")}),
+known_b AS ({_known_then("b_out")}),
+u AS (
+  SELECT judgment_id, SUM(cnt) FILTER (WHERE k.word = j.w1) AS c1, SUM(cnt) FILTER (WHERE k.word = j.w2) AS c2, SUM(cnt) AS n
+  FROM known_u k JOIN judged j USING (judgment_id, corpus) WHERE outcome = 'ok' GROUP BY judgment_id),
+b AS (
+  SELECT judgment_id, SUM(cnt) AS c12
+  FROM known_b k JOIN judged j USING (judgment_id, corpus, w1, w2) WHERE outcome = 'ok' GROUP BY judgment_id)
+SELECT judgment_id, corpus, w1, w2, judged_at, CAST(coalesce(c12, 0) AS BIGINT) AS c12, CAST(coalesce(c1, 0) AS BIGINT) AS c1,
+       CAST(coalesce(c2, 0) AS BIGINT) AS c2, CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM judged LEFT JOIN u USING (judgment_id) LEFT JOIN b USING (judgment_id)"""

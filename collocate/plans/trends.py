@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.operators.communities import modular_communities
 from collocate.operators.components import connected_components
 from collocate.plans.collocations import collocations_by_decade
 from collocate.session import ensure_checkpoint_dir
@@ -94,3 +95,28 @@ def word_components(top: DataFrame) -> DataFrame:
 def collocation_word_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of words connected through the top collocations of any decade."""
     return word_components(collocations_by_decade(spark, data_dir))
+
+
+def communities(top: DataFrame) -> DataFrame:
+    """Communities of the words in ``top``, a ranking per corpus and decade.
+
+    See :func:`word_communities`.  The ranking's length bounds what one task holds.
+    """
+    ensure_checkpoint_dir(top.sparkSession)
+    top = top.select("corpus", "w1", "w2").checkpoint()
+    nodes = top.select("corpus", F.explode(F.array("w1", "w2")).alias("node")).distinct()
+    edges = top.select("corpus", F.col("w1").alias("src"), F.col("w2").alias("dst"), F.lit(1).alias("weight"))
+    found = modular_communities(nodes, edges, "corpus").checkpoint()
+    sizes = found.groupBy("corpus", "community").agg(F.count("*").alias("size"))
+    return found.join(sizes, ["corpus", "community"]).select("corpus", F.col("node").alias("word"), "community", "size")
+
+
+def word_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes among the words of top collocations, where plain clusters run together.
+
+    Two words are linked as strongly as the number of decades and orders in which they are
+    a top pair.  Words of one community have more links among them than chance would give;
+    moving a word or merging two communities would make the division worse.
+    Columns: corpus, word, community (its smallest word), size.
+    """
+    return communities(collocations_by_decade(spark, data_dir))

@@ -12,6 +12,8 @@ of the parsed table and the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +61,11 @@ def parse_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> Dat
     return df.select(*keep, F.inline(F.array(struct)))
 
 
-def classify_unigrams(raw: DataFrame) -> DataFrame:
+def classify_unigrams(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw unigram rows plus ``word``, ``year``, ``count`` and ``outcome``.
 
     ``outcome`` is ``ok`` or the quarantine reason; the typed columns are
-    meaningful only for ``ok`` rows.
+    meaningful only for ``ok`` rows.  ``keep`` names further columns to keep.
     """
     parts = split_fields(F.col("value"), WS_RUN)
     nf = field_count(parts)
@@ -77,12 +79,12 @@ def classify_unigrams(raw: DataFrame) -> DataFrame:
             (count.isNull(), REASON_COUNT),
         ]
     )
-    return parse_once(raw, RAW_COLUMNS, {
+    return parse_once(raw, [*RAW_COLUMNS, *keep], {
         "word": field(parts, 0), "year": year, "count": count, "outcome": outcome,
     })
 
 
-def classify_bigrams(raw: DataFrame) -> DataFrame:
+def classify_bigrams(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw bigram rows plus ``w1``, ``w2``, ``year``, ``count`` and ``outcome``."""
     parts = split_fields(java_trim("value"), "\t")
     words = split_fields(java_trim(field(parts, 0)), WS_RUN)
@@ -97,7 +99,7 @@ def classify_bigrams(raw: DataFrame) -> DataFrame:
             (count.isNull(), REASON_COUNT),
         ]
     )
-    return parse_once(raw, RAW_COLUMNS, {
+    return parse_once(raw, [*RAW_COLUMNS, *keep], {
         "w1": field(words, 0), "w2": field(words, 1), "year": year, "count": count,
         "outcome": outcome,
     })
@@ -131,9 +133,11 @@ def bigram_decades(parsed: DataFrame) -> DataFrame:
     return parsed.select("corpus", decade("year").alias("decade"), "w1", "w2", "count")
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per record ``(shard, rec_key)``: its latest delivered version.
 
+    With columns ``per``, one row for each of their values that the record has.
+
     Among rows delivered at the same latest time the smallest ``value`` wins
     (code-point order, NULL last), so identical repeats collapse.  This is an
     aggregation with a map-side partial step, so a record repeated many times
@@ -148,8 +152,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
             F.col("delivered_at").alias("delivered_at"),
         )
     ).alias("best")
-    return raw.groupBy("shard", "rec_key").agg(best).select(
-        "shard", "rec_key", "best.value", "best.corpus", "best.delivered_at"
+    return raw.groupBy("shard", "rec_key", *per).agg(best).select(
+        "shard", "rec_key", "best.value", "best.corpus", "best.delivered_at", *per
     )
 
 
