@@ -1,6 +1,7 @@
 """Token sequences written in the order in which training reads them.
 
-Documents become one stream of token ids, cut into sequences of equal length.  A keyed
+Documents become one stream of token ids in the order of their ids, cut into sequences of
+equal length, so the sequences do not depend on how Spark splits the input.  A keyed
 permutation gives every sequence its slot in the training order: a Feistel network over
 the next larger power of four, applied again while the result lies beyond the last
 sequence (cycle-walking).  It needs no table and no shuffle of its own, and any slot can
@@ -14,7 +15,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +29,8 @@ LENGTH = 1024
 SHARD_SEQUENCES = 1024
 END = 50256
 ROUNDS = 6
-ID_BYTES = 2
+# Ids in one row of the saved stream.
+CHUNK = 1 << 19
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -48,65 +49,70 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, length: int = LENGTH, end: int = END, tokenizer: str | None = None) -> DataFrame:
-    """``part, number, ids``: the texts' ids in sequences of ``length``.
+def token_stream(docs: DataFrame, end: int = END, tokenizer: str | None = None) -> DataFrame:
+    """``part, start, ids``: the ids of all texts, each closed by ``end``, in the order of ``doc_id``.
 
-    An id takes 2 bytes, or 4 with a tokenizer of more than 65,536 ids.
-
-    Each text is closed by ``end``.  A part holds the texts that one task reads, and its
-    last sequence is filled up with ``end``.  A null or empty text is ``end`` alone.
+    ``start`` is the number of ids before these in their part, and parts follow each other.
+    An id takes 2 bytes, or 4 with a tokenizer of more than 65,536 ids.  Texts of one id,
+    or of none, come in the order of a hash.  A null or empty text is ``end`` alone.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(definition.value), TaskContext.get().partitionId(), 0
-        rest = np.zeros(0, encoder.id_type)
-
-        def batch_of(ids: np.ndarray, first: int) -> pa.RecordBatch:
-            data = [row.tobytes() for row in ids.reshape(-1, length)]
-            return pa.RecordBatch.from_arrays([pa.array([part] * len(data), pa.int32()), pa.array(range(first, first + len(data)), pa.int64()), pa.array(data, pa.binary())], names=["part", "number", "ids"])
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, start = Encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            pieces = [rest]
+            pieces = [np.zeros(0, encoder.id_type)]
             for text in batch.column(0).to_pylist():
                 pieces += [encoder.encode(text).astype(encoder.id_type), np.array([end], encoder.id_type)]
             ids = np.concatenate(pieces)
-            full = len(ids) // length * length
-            if full:
-                yield batch_of(ids[:full], number)
-            number, rest = number + full // length, ids[full:].copy()
-        if len(rest):
-            yield batch_of(np.append(rest, np.full(length - len(rest), end, encoder.id_type)), number)
+            for at in range(0, len(ids), CHUNK):
+                chunk = ids[at : at + CHUNK]
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([chunk.tobytes()], pa.binary())], names=["part", "start", "ids"])
+                start += len(chunk)
 
-    return docs.select("text").mapInArrow(cut, "part int, number bigint, ids binary")
+    # The row number only lets copies of one row, whose order does not matter, spread over parts.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), F.monotonically_increasing_id().alias("row"))
+    ordered = keyed.repartitionByRange("doc_id", "version", "row").sortWithinPartitions("doc_id", "version")
+    return ordered.select("text").mapInArrow(encode, "part int, start bigint, ids binary")
 
 
-def training_shards(sequences: DataFrame, key: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+def training_shards(docs: DataFrame, key: int, length: int = LENGTH, shard_sequences: int = SHARD_SEQUENCES, end: int = END, tokenizer: str | None = None) -> DataFrame:
     """Shards in training order: ``shard, first_slot, n_sequences, stride, crc32, data``.
 
-    ``sequences`` has ``part``, ``number`` (from 0 in each part) and ``ids`` of one byte
-    length, ``stride``; slot ``s`` starts at byte ``(s - first_slot) * stride`` of its
+    ``docs`` has ``doc_id`` and ``text``; see :func:`token_stream`.  The last sequence is
+    filled up with ``end``.  Slot ``s`` starts at byte ``(s - first_slot) * stride`` of its
     shard's ``data``.  Written as Parquet, rows lie in slot order from file to file.
     """
-    sizes = sequences.groupBy("part").agg(F.count("*").alias("n"))
+    id_type = np.dtype(Encoder(tokenizer_json(tokenizer)).id_type)
+    stride = length * id_type.itemsize
+    # Saved once: counting, placing and any lost executor then spare the tokeniser.
+    stream = saved(token_stream(docs, end, tokenizer), "token-stream")
+    sizes = stream.groupBy("part").agg(F.sum(F.octet_length("ids") / id_type.itemsize).cast("bigint").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task that read documents; a few MB even for millions of tasks.
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(), total, key))
-
-    placed = sequences.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("number")).alias("slot"), "ids")
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the stream where sequences end; a sequence can come in several pieces."""
+        for batch in batches:
+            for first, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                until = first + len(data) // id_type.itemsize
+                if until == total:
+                    data += np.full(-total % length, end, id_type).tobytes()
+                numbers = np.arange(first // length, (until - 1) // length + 1)
+                starts = np.maximum(numbers * length, first)
+                cuts = [*((starts - first) * id_type.itemsize).tolist(), len(data)]
+                pieces = [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+                slots = permuted(numbers, -(-total // length), key)
+                yield pa.RecordBatch.from_arrays([pa.array(slots // shard_sequences), pa.array(slots), pa.array(starts), pa.array(pieces, pa.binary())], names=["shard", "slot", "start", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, rows = None, []
 
         def done() -> pa.RecordBatch:
             data = b"".join(rows)
-            values = [shard, shard * shard_sequences, len(rows), len(rows[0]), zlib.crc32(data)]
+            values = [shard, shard * shard_sequences, len(data) // stride, stride, zlib.crc32(data)]
             return pa.RecordBatch.from_arrays([*(pa.array([v], pa.int64()) for v in values), pa.array([data], pa.binary())], names=["shard", "first_slot", "n_sequences", "stride", "crc32", "data"])
 
         for batch in batches:
@@ -119,7 +125,9 @@ def training_shards(sequences: DataFrame, key: int, shard_sequences: int = SHARD
         if rows:
             yield done()
 
-    ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot").select("shard", "ids")
+    placed = stream.join(F.broadcast(offsets), "part").select(F.col("offset") + F.col("start"), "ids")
+    placed = placed.mapInArrow(place, "shard bigint, slot bigint, start bigint, ids binary")
+    ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot", "start").select("shard", "ids")
     return ordered.mapInArrow(write, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, crc32 bigint, data binary")
 
 
@@ -133,5 +141,4 @@ def sequences_from(shards: DataFrame, slot: int, count: int) -> DataFrame:
 
 def training_order(spark: SparkSession, data_dir: str, key: int = 1) -> DataFrame:
     """All documents as shards of 1024-token sequences in the order that ``key`` gives."""
-    # Saved once: counting, placing and any lost executor then spare the tokeniser.
-    return training_shards(saved(token_sequences(read_table(spark, data_dir, DOCUMENTS)), "sequences"), key)
+    return training_shards(read_table(spark, data_dir, DOCUMENTS), key)

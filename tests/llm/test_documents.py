@@ -167,16 +167,24 @@ def test_training_order_is_a_keyed_permutation_and_resumes(spark, docs):
     for n in (1, 2, 3, 17, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(n), n, 9)) == list(range(n))
     assert (training_order.permuted(np.arange(1000), 1000, 1) != training_order.permuted(np.arange(1000), 1000, 2)).mean() > 0.9
-    sequences = training_order.token_sequences(docs.repartition(3), length=64).cache()
-    shards = training_order.training_shards(sequences, 5, shard_sequences=10).cache()
+    shards = training_order.training_shards(docs.repartition(3), 5, length=64, shard_sequences=10).cache()
     every = [r.ids for r in training_order.sequences_from(shards, 0, 10**6).orderBy("slot").collect()]
-    assert sorted(every) == sorted(r.ids for r in sequences.collect()) and {len(i) for i in every} == {128}
+    assert {len(i) for i in every} == {128}
     part = training_order.sequences_from(shards, 7, 25).orderBy("slot").collect()
     assert [(r.slot, r.ids) for r in part] == list(enumerate(every))[7:32]
-    ids = Counter(np.frombuffer(b"".join(every), "<u2").tolist())
+    # Back in their order before the permutation, the sequences are the texts by doc_id.
+    slots = training_order.permuted(np.arange(len(every)), len(every), 5)
+    stream = np.frombuffer(b"".join(every[s] for s in slots), "<u2").tolist()
     encoder = Encoder(tokenizer_json())
-    expected = Counter(i for t in [*TEXTS, TEXTS[0], TEXTS[4]] for i in encoder.encode(t).tolist())
-    assert {i: n for i, n in ids.items() if i != training_order.END} == expected
+    expected = [[*encoder.encode(t).tolist(), training_order.END] for t in [TEXTS[4], TEXTS[0], *TEXTS]]
+    ids = [i for text in expected for i in text]
+    assert stream == ids + [training_order.END] * (-len(ids) % 64)
+
+
+def test_training_order_does_not_depend_on_splits(spark, docs):
+    copies = docs.unionByName(docs).unionByName(docs.selectExpr("null AS doc_id", "reverse(text) AS text", "source", "n_words", "length"))
+    found = [training_order.training_shards(rows, 3, length=16, shard_sequences=50).orderBy("shard").collect() for rows in (copies.repartition(1), copies.repartition(7, "text"))]
+    assert found[0] == found[1] and len(found[0]) > 5
 
 
 def test_documents_across_blocks_are_counted_whole(spark, tmp_path):
@@ -214,7 +222,7 @@ def test_flat_files_of_a_store_that_only_spark_reads(spark, tmp_path, monkeypatc
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert host_quality.judged_documents(docs).count() == licenses.with_licenses(docs).count() == packing.packed_documents(docs).count() == 0
-    assert training_order.training_shards(training_order.token_sequences(docs), 1).count() == 0
+    assert training_order.training_shards(docs, 1).count() == 0
     pages, labels = spark.createDataFrame([], "page_id bigint, url string"), spark.createDataFrame([], "page_id bigint, bad boolean")
     assert url_rules.judged_urls(pages, labels).count() == 0
     weights, thresholds = grades.fitted(docs.selectExpr("text", "1 AS grade"), 2)
