@@ -12,4 +12,4 @@ Spark SQL expressions; nothing corpus-sized passes through the Python driver.
 """
 
 __all__ = ["__version__"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"
