@@ -26,10 +26,12 @@ from collocate.plans import (
     frequency_breaks,
     gapped_phrases,
     ingestion,
+    joined_text,
     judges,
     judgment_evidence,
     judgments,
     lexicon,
+    line_surprise,
     misreadings,
     next_words,
     phrases,
@@ -37,6 +39,7 @@ from collocate.plans import (
     saved_runs,
     significance,
     similar_words,
+    stability,
     text_files,
     trends,
 )
@@ -91,6 +94,10 @@ JOBS: dict[str, tuple[Job, Writer]] = {
     "similar_words": (similar_words.similar_words, _partitioned_parquet("corpus")),
     "judge_reliability": (judges.judge_reliability, _parquet),
     "counts_known_at_judgment": (judgment_evidence.counts_known_at_judgment, _parquet),
+    "collocation_verdict_shifts": (judges.collocation_verdict_shifts, _parquet),
+    "collocation_stability": (stability.collocation_stability, _parquet),
+    "text_line_surprise": (line_surprise.text_line_surprise, _partitioned_parquet("corpus")),
+    "join_collocations_in_files": (joined_text.join_collocations_in_files, _parquet),
     "gapped_phrases": (gapped_phrases.gapped_phrases, _parquet),
     "word_communities": (trends.word_communities, _parquet),
     "silent_shard_alerts": (alerts.silent_shard_alerts, _parquet),

@@ -11,18 +11,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import bounded_broadcast
+from collocate.plans.collocations import BY_DECADE, ngram_inputs, scored_pairs, slice_counts
 from collocate.plans.judgments import BAD, GOOD, strip_ws
 from collocate.session import checkpoint_root, ensure_checkpoint_dir
 from collocate.tables import DECADE_JUDGMENTS, PAIR_JUDGMENTS, read_table
 
 ITEM = ["corpus", "decade", "w1", "w2"]
 SETTLED = 1e-9
+SURELY_GOOD, SURELY_BAD = 0.8, 0.2
+
+
+def all_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgments of whole corpora, with a null decade, and of single decades."""
+    whole = read_table(spark, data_dir, PAIR_JUDGMENTS).withColumn("decade", F.lit(None).cast("int"))
+    columns = ["judgment_id", *ITEM, "verdict", "judge", "judged_at"]
+    return whole.select(columns).unionByName(read_table(spark, data_dir, DECADE_JUDGMENTS).select(columns))
 
 
 def counted_votes(judgments: DataFrame) -> DataFrame:
@@ -104,9 +115,43 @@ def judge_reliability(spark: SparkSession, data_dir: str, verdicts: str | None =
     every item with its chance ``q`` of being good, are written to the folder ``verdicts``,
     by default a new one under ``spark.checkpoint.dir``.  Columns: judge, votes, hit, reject.
     """
-    whole = read_table(spark, data_dir, PAIR_JUDGMENTS).withColumn("decade", F.lit(None).cast("int"))
-    columns = ["judgment_id", *ITEM, "verdict", "judge", "judged_at"]
-    judgments = whole.select(columns).unionByName(read_table(spark, data_dir, DECADE_JUDGMENTS).select(columns))
-    judges, items = reliability(counted_votes(judgments))
+    judges, items = reliability(counted_votes(all_judgments(spark, data_dir)))
     items.write.parquet(verdicts or f"{checkpoint_root(spark)}/weighted-verdicts-{uuid.uuid4().hex}")
     return judges
+
+
+def verdict_shifts(items: DataFrame) -> DataFrame:
+    """Neighbouring judged decades of a pair in which its verdict changes.
+
+    ``items`` as from :func:`reliability`.  A pair is good in a decade from a chance of
+    ``SURELY_GOOD`` on, bad up to ``SURELY_BAD``; decades in between, and judgments of no
+    single decade, are left out.  Columns: corpus, w1, w2, decade_before, decade_after,
+    shift, q_before, q_after.
+    """
+    clear = items.filter(F.col("decade").isNotNull() & ((F.col("q") >= SURELY_GOOD) | (F.col("q") <= SURELY_BAD)))
+    clear = clear.withColumn("good", F.col("q") >= SURELY_GOOD)
+    over_time = Window.partitionBy("corpus", "w1", "w2").orderBy("decade")
+    steps = clear.select("*", F.lag(F.struct("decade", "q", "good")).over(over_time).alias("before"))
+    return steps.filter(F.col("good") != F.col("before.good")).select(
+        "corpus", "w1", "w2", F.col("before.decade").alias("decade_before"), F.col("decade").alias("decade_after"),
+        F.when(F.col("good"), "became_good").otherwise("became_bad").alias("shift"), F.col("before.q").alias("q_before"), F.col("q").alias("q_after"))
+
+
+def collocation_verdict_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that are good in one decade and bad in the next judged one, or the reverse.
+
+    Verdicts are weighted by trust in the judges.  ``llr_before`` and ``llr_after`` are the
+    pair's scores in the two decades, null where it has none.  Only records of shifting pairs are summed
+    and scored.  Columns: corpus, w1, w2, decade_before, decade_after, shift, q_before,
+    q_after, llr_before, llr_after.
+    """
+    shifts = verdict_shifts(reliability(counted_votes(all_judgments(spark, data_dir)))[1]).checkpoint()
+    decades = F.explode(F.array("decade_before", "decade_after")).alias("decade")
+    wanted = bounded_broadcast(shifts.select("corpus", decades, "w1", "w2").distinct())
+    inputs = ngram_inputs(spark, data_dir)
+    counts = slice_counts(replace(inputs, bigrams=inputs.bigrams.join(wanted, ITEM, "left_semi")), BY_DECADE)
+    scores = scored_pairs(counts).select(*ITEM, "llr").checkpoint()
+    for side in ("before", "after"):
+        own = scores.withColumnsRenamed({"decade": f"decade_{side}", "llr": f"llr_{side}"})
+        shifts = shifts.join(own, ["corpus", "w1", "w2", f"decade_{side}"], "left")
+    return shifts.select("corpus", "w1", "w2", "decade_before", "decade_after", "shift", "q_before", "q_after", "llr_before", "llr_after")

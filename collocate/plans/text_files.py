@@ -57,6 +57,12 @@ def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(tokens_of(docs, "text"))
 
 
+def token_lines(files: DataFrame) -> DataFrame:
+    """``path, line_no, tokens``: each line of ``files`` (path, body) with its tokens."""
+    lines = files.select("path", F.posexplode(body_lines("body")).alias("_line", "_text"))
+    return lines.select("path", (F.col("_line") + 1).cast("bigint").alias("line_no"), line_tokens("_text").alias("tokens"))
+
+
 def tokenize_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token: path, line_no (1-based), pos (1-based), token."""
     lines = text_files(spark, data_dir).select(
