@@ -1,7 +1,7 @@
 """Texts by which documents declare their licence, each with its SPDX identifier.
 
-Short licences stand here whole.  Long ones are known by their title and opening words,
-which every copy of the full text has.
+Short licences stand here whole.  Long ones are known by their title and opening words, and
+by a passage of their terms that no other licence has, as some copies lack the beginning.
 """
 
 from __future__ import annotations
@@ -36,6 +36,18 @@ NOTICES = [
     ("MPL-2.0", 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.'),
 ]
 
+# From the terms of the long licences.
+NOTICES += [
+    ("AGPL-3.0", '"This License" refers to version 3 of the GNU Affero General Public License. "Copyright" also means copyright-like laws that apply to other kinds of works, such as semiconductor masks.'),
+    ("Apache-2.0", "Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
+    ("CC0-1.0", 'A Work made available under CC0 may be protected by copyright and related or neighboring rights ("Copyright and Related Rights").'),
+    ("GPL-2.0", "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be distributed under the terms of this General Public License."),
+    ("GPL-3.0", '"This License" refers to version 3 of the GNU General Public License. "Copyright" also means copyright-like laws that apply to other kinds of works, such as semiconductor masks.'),
+    ("LGPL-2.1", "This License Agreement applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party saying it may be distributed under the terms of this Lesser General Public License"),
+    ("LGPL-3.0", 'As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the "GNU GPL" refers to version 3 of the GNU General Public License.'),
+    ("MPL-2.0", "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: under intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, reproduce, make available, modify, display, perform, distribute, and otherwise exploit its Contributions"),
+]
+
 # The notice at the head of source files under the GNU licences.
 _GNU = {
     "GPL": ("General", "2 3"),

@@ -77,6 +77,18 @@ def test_notices_of_source_files(spark):
     assert [[n.license for n in r.notices] for r in licenses.with_licenses(docs).collect()] == [[v] for v in kinds.values()]
 
 
+def test_long_licences_without_their_beginning(spark):
+    parts = {
+        "Apache-2.0": "2. Grant of Copyright License. Subject to the terms and conditions of\n      this License, each Contributor hereby grants to You a perpetual,\n      worldwide, non-exclusive, no-charge, royalty-free, irrevocable\n      copyright license to reproduce, prepare Derivative Works of,\n      publicly display, publicly perform, sublicense, and distribute the\n      Work and such Derivative Works in Source or Object form.\n\n   3. Grant of Patent License.",
+        "GPL-3.0": "0. Definitions.\n\n  \"This License\" refers to version 3 of the GNU General Public License.\n\n  \"Copyright\" also means copyright-like laws that apply to other kinds of\nworks, such as semiconductor masks.\n\n  \"The Program\" refers to any copyrightable work",
+        "AGPL-3.0": "0. Definitions.\n\n  \"This License\" refers to version 3 of the GNU Affero General Public License.\n\n  \"Copyright\" also means copyright-like laws that apply to other kinds of\nworks, such as semiconductor masks.\n\n  \"The Program\" refers to",
+        "GPL-2.0": "0. This License applies to any program or other work which contains\na notice placed by the copyright holder saying it may be distributed\nunder the terms of this General Public License.  The \"Program\", below,\nrefers to any such program or work",
+        "MPL-2.0": "2.1. Grants\n\nEach Contributor hereby grants You a world-wide, royalty-free,\nnon-exclusive license:\n\n(a) under intellectual property rights (other than patent or trademark)\n    Licensable by such Contributor to use, reproduce, make available,\n    modify, display, perform, distribute, and otherwise exploit its\n    Contributions, either on an unmodified basis",
+    }
+    docs = spark.createDataFrame([(f"{v}\nmore text follows", k) for k, v in parts.items()], "text string, expected string")
+    assert [[n.license for n in r.notices] for r in licenses.with_licenses(docs).collect()] == [[k] for k in parts]
+
+
 def test_url_rules_and_learnt_rules(spark):
     urls = {1: "https://A.Example.com/en/x?q", 2: "http://www.example.com/en/", 3: "http://x.net/es/1#t", 4: "http://x.net/de/1", 5: None, 6: "no scheme", 7: "ftp://com?x/", 8: "http://notexample.com/en/1"}
     pages = [(k, u) for k, u in urls.items()] + [(100 + i, f"http://h{i % 7}.casino.org/win/{i}") for i in range(60)] + [(200 + i, f"http://h{i % 7}.org/read/{i}") for i in range(60)]
