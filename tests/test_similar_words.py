@@ -25,3 +25,13 @@ def test_widely_shared_neighbours_still_count(spark):
         exact = sorted((-round(sum(x * other.get(k, 0) for k, x in own.items()), 12), n) for n, other in profiles.items() if n != word)[:4]
         assert [n for n, _ in found[word]] == [n for _, n in exact]
         assert [s for _, s in found[word]] == [pytest.approx(-s) for s, _ in exact]
+
+
+def test_blocks_give_the_same_words_and_store_no_pairs(spark):
+    rng = random.Random(4)
+    rows = [("eng", f"w{word:03}", "after", f"p{i}", rng.uniform(0.1, 1)) for word in range(240) for i in rng.sample(range(60), 20)]
+    entries = spark.createDataFrame(rows, "corpus string, word string, side string, partner string, weight double")
+    one, many = (nearest_words(entries, k=5, block=block) for block in (10**9, 500))
+    first, second = ({(r.word, r.neighbour): r.similarity for r in found.collect()} for found in (one, many))
+    assert len(first) == 240 * 5 and first == second
+    assert "Join" not in one._jdf.queryExecution().executedPlan().toString()
