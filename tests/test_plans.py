@@ -58,3 +58,19 @@ def test_flagship_reads_each_record_table_once(spark, small_dir):
     scans = _scans(df._jdf.queryExecution().executedPlan())
     assert scans.count("bigram_records") == 1
     assert scans.count("unigram_records") == 0
+
+
+def test_fields_of_a_record_are_split_once(spark, small_dir):
+    from collocate.sources import records
+
+    for parsed in (records.parse_bigrams(records.raw_bigrams(spark, small_dir)), records.parse_unigrams(records.raw_unigrams(spark, small_dir))):
+        generators = [line for line in _plan(parsed).splitlines() if "Generate" in line]
+        assert generators and all("split(" not in line for line in generators)
+
+
+def test_code_of_the_score_stays_small_enough_to_be_compiled(spark):
+    from collocate.functions.score import with_llr
+
+    stats = spark.range(9).selectExpr("id AS c12", "id + 5 AS c1", "id + 7 AS c2", "id + 1000 AS n")
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(with_llr(stats)._jdf.queryExecution().executedPlan())
+    assert [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())] < [8000]
