@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collocate.functions.text import body_lines, line_tokens
@@ -25,6 +25,14 @@ MIN_LINES = 10
 MIN_SHARE = 1000  # one line in so many
 
 
+def _place(spot: Column | str) -> Column:
+    return F.shiftright(spot, 32).cast("int")
+
+
+def _word(spot: Column | str) -> Column:
+    return (F.col(spot) if isinstance(spot, str) else spot).bitwiseAND(F.lit(2**32 - 1)).cast("int")
+
+
 def _supported(places: DataFrame, least: int) -> DataFrame:
     """``phrase, lines, adjacent_lines`` of the phrases found in at least ``least`` lines."""
     once = places.groupBy("phrase", "line").agg(F.max("adjacent").alias("adjacent"))
@@ -43,23 +51,26 @@ def recurring_phrases(lines: DataFrame, stop: DataFrame, longest: int = LONGEST,
     lines = lines.filter(F.size("tokens") > 0).select(F.monotonically_increasing_id().alias("line"), "tokens").checkpoint()
     least = max(min_lines, -(-lines.count() // min_share))
     words = lines.select(F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word").count()
-    words = words.filter(F.col("count") >= least).join(bounded_broadcast(stop), "word", "left_anti").select("word").checkpoint()
-
-    # Only frequent words stay, each with its place in the line.
-    spots = lines.select("line", F.posexplode("tokens").alias("at", "word")).join(bounded_broadcast(words), "word", "left_semi")
-    spots = spots.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spots"))
+    words = words.filter(F.col("count") >= least).join(bounded_broadcast(stop), "word", "left_anti").select("word")
+    # A line of t tokens adds to t words at most, so frequent words are few; they are numbered.
+    words = words.select("word", F.row_number().over(Window.orderBy("word")).alias("number")).checkpoint()
+
+    # Only frequent words stay: one number for the place in the line and, in its lower half, the word.
+    spots = lines.select("line", F.posexplode("tokens").alias("at", "word")).join(bounded_broadcast(words), "word")
+    spot = F.shiftleft(F.col("at").cast("bigint"), 32).bitwiseOR(F.col("number").cast("bigint"))
+    spots = spots.groupBy("line").agg(F.sort_array(F.collect_list(spot)).alias("spots"))
     # A phrase reaches so far at most; the words ahead of its last one travel with it.
     ahead = F.slice("spots", F.col("i") + 2, (longest - 1) * (gap + 1))
     places = spots.select("line", "spots", F.posexplode("spots").alias("i", "spot"))
-    places = places.select("line", F.array("spot.word").alias("phrase"), F.col("spot.at").alias("end"), F.lit(True).alias("adjacent"), ahead.alias("ahead"))
+    places = places.select("line", F.array(_word("spot")).alias("phrase"), _place("spot").alias("end"), F.lit(True).alias("adjacent"), ahead.alias("ahead"))
 
     found = []
     for size in range(2, longest + 1):
-        near = F.filter("ahead", lambda s: s["at"] <= F.col("end") + gap + 1)
+        near = F.filter("ahead", lambda s: _place(s) <= F.col("end") + gap + 1)
         places = places.select("*", F.posexplode(near).alias("i", "spot")).select(
-            "line", F.concat("phrase", F.array("spot.word")).alias("phrase"), F.col("spot.at").alias("end"),
-            (F.col("adjacent") & (F.col("spot.at") == F.col("end") + 1)).alias("adjacent"),
-            F.expr("slice(ahead, i + 2, size(ahead))").alias("ahead"),
+            "line", F.concat("phrase", F.array(_word("spot"))).alias("phrase"), _place("spot").alias("end"),
+            (F.col("adjacent") & (_place("spot") == F.col("end") + 1)).alias("adjacent"),
+            (F.expr("slice(ahead, i + 2, size(ahead))") if size < longest else F.array().cast("array<bigint>")).alias("ahead"),
         )
         if found:
             shorter = found[-1].select(F.col("phrase").alias("rest"))
@@ -68,7 +79,9 @@ def recurring_phrases(lines: DataFrame, stop: DataFrame, longest: int = LONGEST,
         places = places.groupBy("line", "phrase", "end").agg(F.max("adjacent").alias("adjacent"), F.first("ahead").alias("ahead")).checkpoint()
         found.append(_supported(places, least).checkpoint())
         places = places.join(found[-1].select("phrase"), "phrase", "left_semi")
-    return reduce(DataFrame.unionByName, found).select(F.array_join("phrase", " ").alias("phrase"), F.size("phrase").alias("words"), "lines", "adjacent_lines")
+    named = reduce(DataFrame.unionByName, found).select("*", F.posexplode("phrase").alias("i", "number")).join(bounded_broadcast(words), "number")
+    named = named.groupBy("phrase", "lines", "adjacent_lines").agg(F.sort_array(F.collect_list(F.struct("i", "word"))).alias("named"))
+    return named.select(F.array_join("named.word", " ").alias("phrase"), F.size("phrase").alias("words"), "lines", "adjacent_lines")
 
 
 def gapped_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
