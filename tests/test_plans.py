@@ -73,4 +73,13 @@ def test_code_of_the_score_stays_small_enough_to_be_compiled(spark):
 
     stats = spark.range(9).selectExpr("id AS c12", "id + 5 AS c1", "id + 7 AS c2", "id + 1000 AS n")
     stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(with_llr(stats)._jdf.queryExecution().executedPlan())
-    assert [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())] < [8000]
+    assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_profile_reads_each_record_table_once(spark, small_dir):
+    from collocate.plans.profiles import corpus_profile_per_decade
+
+    df = corpus_profile_per_decade(spark, small_dir)
+    df.collect()
+    scans = _scans(df._jdf.queryExecution().executedPlan())
+    assert scans.count("bigram_records") == 1 and scans.count("unigram_records") == 0
