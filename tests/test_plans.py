@@ -83,3 +83,13 @@ def test_profile_reads_each_record_table_once(spark, small_dir):
     df.collect()
     scans = _scans(df._jdf.queryExecution().executedPlan())
     assert scans.count("bigram_records") == 1 and scans.count("unigram_records") == 0
+
+
+def test_decade_shift_and_rank_changes_score_pairs_once(spark, small_dir):
+    from collocate.plans.collocations import collocation_decade_shift
+    from collocate.plans.trends import collocation_rank_changes
+
+    for job, most in ((collocation_decade_shift, 1), (collocation_rank_changes, 0)):
+        df = job(spark, small_dir)
+        df.collect()
+        assert _scans(df._jdf.queryExecution().executedPlan()).count("bigram_records") == most
