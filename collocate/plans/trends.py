@@ -46,8 +46,12 @@ def rank_changes(top: DataFrame) -> DataFrame:
 
 
 def collocation_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs entering or leaving the top 100 between consecutive decades."""
-    return rank_changes(collocations_by_decade(spark, data_dir))
+    """Pairs entering or leaving the top 100 between consecutive decades.
+
+    The ranking is saved once, as each part of the comparison would compute it again.
+    """
+    ensure_checkpoint_dir(spark)
+    return rank_changes(collocations_by_decade(spark, data_dir).checkpoint())
 
 
 def persistent(top: DataFrame, min_decades: int = 3) -> DataFrame:
