@@ -8,13 +8,14 @@ what a ranking without a group needs is each sum less the group's own share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.functions import decade
+from collocate.operators.association import attach_total, look_up_count, score
 from collocate.operators.joins import bounded_broadcast
 from collocate.operators.stopwords import drop_stopword_pairs
-from collocate.plans.collocations import BY_DECADE, TOP_K, SliceCounts, ranked
+from collocate.plans.collocations import BY_DECADE, TOP_K, best_pairs
 from collocate.session import ensure_checkpoint_dir
 from collocate.sources import records
 from collocate.sources.stoplists import load_stop_lists
@@ -23,19 +24,31 @@ from collocate.sources.stoplists import load_stop_lists
 NONE_LEFT_OUT = "none"
 
 
-def sums_without(rows: DataFrame, groups: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``corpus, decade, left_out, *keys, value``: sums over the rows outside each group.
+def sums_by_group(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``corpus, decade, *keys, count, sums``: sums of all rows and, in ``sums``, of each group too.
 
-    ``rows``: corpus, decade, shard_group, keys and count.  ``groups``: corpus and the array
-    ``left_out`` of all that is left out in turn.  Sums that only the left-out group adds to
-    have no row.
+    ``rows``: corpus, decade, shard_group, keys and count.
     """
     own = rows.groupBy(*BY_DECADE, *keys, "shard_group").agg(F.sum("count").alias("count"))
-    whole = own.groupBy(*BY_DECADE, *keys).agg(F.sum("count").alias("whole"), F.map_from_entries(F.collect_list(F.struct("shard_group", "count"))).alias("own"))
-    each = whole.join(groups, "corpus").withColumn("left_out", F.explode("left_out"))
-    share = F.try_element_at("own", F.col("left_out"))
-    left = each.filter(share.isNull() | (F.size("own") > 1))
-    return left.select(*BY_DECADE, "left_out", *keys, (F.col("whole") - F.coalesce(share, F.lit(0))).alias(value))
+    whole = own.groupBy(*BY_DECADE, *keys).agg(F.sum("count").alias("count"), F.map_from_entries(F.collect_list(F.struct("shard_group", "count"))).alias("own"))
+    return whole.select(*BY_DECADE, *keys, "count", F.struct(F.col("count").alias("whole"), "own").alias("sums"))
+
+
+def _without(sums: str, group: Column) -> Column:
+    """The sum over the rows outside ``group``; null if only that group adds to it."""
+    share = F.try_element_at(F.col(sums)["own"], group)
+    return F.when(share.isNull() | (F.size(F.col(sums)["own"]) > 1), F.col(sums)["whole"] - F.coalesce(share, F.lit(0)))
+
+
+def _each_left_out(rows: DataFrame, groups: DataFrame, keep: list[str], sums: dict[str, str]) -> DataFrame:
+    """A row for each group left out; ``sums`` names the columns to make of columns of sums.
+
+    They are made inside the generator, so that later filters don't compute them again.
+    """
+    def without(group: Column) -> Column:
+        return F.struct(group.alias("left_out"), *(_without(own, group).alias(name) for name, own in sums.items()))
+
+    return rows.join(groups, "corpus").select(*keep, F.inline(F.transform("left_out", without)))
 
 
 def ranked_without_groups(raw_unigrams: DataFrame, raw_bigrams: DataFrame, stop: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -51,10 +64,17 @@ def ranked_without_groups(raw_unigrams: DataFrame, raw_bigrams: DataFrame, stop:
     year = decade("year").alias("decade")
     unigrams = records.parse_unigrams(raw_unigrams).select("corpus", year, group, "word", "count")
     bigrams = drop_stopword_pairs(records.parse_bigrams(raw_bigrams).select("corpus", year, group, "w1", "w2", "count"), stop)
-    return ranked(SliceCounts(
-        words=sums_without(unigrams, groups, ["word"], "count"),
-        pairs=sums_without(bigrams, groups, ["w1", "w2"], "c12"),
-        group=(*BY_DECADE, "left_out")), k)
+    words = sums_by_group(unigrams, ["word"]).checkpoint()
+    by_group = words.select(*BY_DECADE, F.explode("sums.own").alias("shard_group", "count"))
+    totals = _each_left_out(sums_by_group(by_group, []), groups, [*BY_DECADE], {"n": "sums"})
+
+    # Pairs meet their words before groups are left out, which gives many rows for each pair.
+    pairs = sums_by_group(bigrams, ["w1", "w2"]).drop("count")
+    for word, sums in (("w1", "sums1"), ("w2", "sums2")):
+        pairs = look_up_count(pairs, words, BY_DECADE, word, sums, value="sums").filter(F.col(sums).isNotNull())
+    stats = _each_left_out(pairs, groups, [*BY_DECADE, "w1", "w2"], {"c12": "sums", "c1": "sums1", "c2": "sums2"})
+    group = (*BY_DECADE, "left_out")
+    return best_pairs(score(attach_total(stats, totals, group)), group, k)
 
 
 def collocation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
