@@ -74,11 +74,11 @@ def recurring_phrases(lines: DataFrame, stop: DataFrame, longest: int = LONGEST,
         )
         if found:
             shorter = found[-1].select(F.col("phrase").alias("rest"))
-            places = places.join(shorter, F.slice("phrase", 2, size - 1) == F.col("rest"), "left_semi")
+            places = places.join(bounded_broadcast(shorter), F.slice("phrase", 2, size - 1) == F.col("rest"), "left_semi")
         # Several ways to the same words and end lead on to the same phrases.
         places = places.groupBy("line", "phrase", "end").agg(F.max("adjacent").alias("adjacent"), F.first("ahead").alias("ahead")).checkpoint()
         found.append(_supported(places, least).checkpoint())
-        places = places.join(found[-1].select("phrase"), "phrase", "left_semi")
+        places = places.join(bounded_broadcast(found[-1].select("phrase")), "phrase", "left_semi")
     named = reduce(DataFrame.unionByName, found).select("*", F.posexplode("phrase").alias("i", "number")).join(bounded_broadcast(words), "number")
     named = named.groupBy("phrase", "lines", "adjacent_lines").agg(F.sort_array(F.collect_list(F.struct("i", "word"))).alias("named"))
     return named.select(F.array_join("named.word", " ").alias("phrase"), F.size("phrase").alias("words"), "lines", "adjacent_lines")
