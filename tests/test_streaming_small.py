@@ -96,6 +96,16 @@ def test_upsert_applies_rows_that_arrive_for_an_applied_week(spark, scratch_dir)
     assert upsert.committed_batches(spark, state) == batches
 
 
+def test_upsert_merges_all_new_weeks_in_one_batch(spark, scratch_dir):
+    raw = records.raw_unigrams(spark, _folder(spark, scratch_dir))
+    state = os.path.join(scratch_dir, "upsert-state")
+    upsert.upsert_counts(spark, raw, state)
+    assert upsert.committed_batches(spark, state) == {0}
+    deltas = upsert.one_attempt_per(spark, f"{state}/deltas", "batch", upsert.DELTA_SCHEMA)
+    war = deltas.filter("word = 'war'").orderBy("window").collect()
+    assert [(r["count"], r["records"]) for r in war] == [(7, 1), (2, 0)]  # 7, then 9 in its place
+
+
 def test_stream_ingest_places_every_row_once(spark, scratch_dir):
     d = _folder(spark, scratch_dir)
     state = ingest.job_state_dir(spark, "ingest_small", d)
