@@ -12,6 +12,7 @@ from collocate.plans.collocations import collocations_from_record_files
 from collocate.plans.documents import ngram_records
 from collocate.plans.joined_text import best_places, join_collocations_in_files, with_joined_pairs
 from collocate.plans.line_surprise import surprise_of_lines
+from collocate.sources import documents
 from collocate.sources.files import raw_records_from_files, write_lines_by_path
 from collocate.sources.records import parse_bigrams, parse_unigrams
 
@@ -99,3 +100,11 @@ def test_texts_become_record_files(spark, scratch_dir):
     with open(f"{scratch_dir}/stop.txt", "w") as stop:
         stop.write("c\n")
     assert {(r.w1, r.w2) for r in collocations_from_record_files(spark, *folders, [f"{scratch_dir}/stop.txt"]).collect()} >= {("a", "b")}
+
+
+def test_texts_are_dealt_out_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(documents, "TASK_BYTES", 100)
+    texts = spark.createDataFrame([(1990, "a b c d e " * 10)] * 50 + [(1990, None)], "year int, text string").coalesce(1)
+    spread = documents.spread_texts(texts)
+    assert spread.rdd.getNumPartitions() == 50 and spread.count() == 51
+    assert documents.spread_texts(texts.limit(0)).count() == 0
