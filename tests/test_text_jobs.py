@@ -108,3 +108,10 @@ def test_texts_are_dealt_out_by_their_size(spark, monkeypatch):
     spread = documents.spread_texts(texts)
     assert spread.rdd.getNumPartitions() == 50 and spread.count() == 51
     assert documents.spread_texts(texts.limit(0)).count() == 0
+
+
+def test_ngrams_of_a_text_are_built_once(spark):
+    texts = spark.createDataFrame([(1990, "a b"), (1990, "")], "year int, text string").repartition(2)
+    found = documents.yearly_ngrams(texts)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert sorted(r.ngram for r in found.collect()) == ["a", "a b", "b"]
