@@ -93,3 +93,11 @@ def test_decade_shift_and_rank_changes_score_pairs_once(spark, small_dir):
         df = job(spark, small_dir)
         df.collect()
         assert _scans(df._jdf.queryExecution().executedPlan()).count("bigram_records") == most
+
+
+def test_judged_pair_scores_scores_pairs_once(spark, small_dir):
+    from collocate.plans.judgments import judged_pair_scores
+
+    df = judged_pair_scores(spark, small_dir)
+    df.collect()
+    assert _scans(df._jdf.queryExecution().executedPlan()).count("bigram_records") == 0
