@@ -53,27 +53,33 @@ def newest(spark: SparkSession, root: str, schema: str, before: int | None = Non
     return spark.read.schema(schema).parquet(max(found)[1]) if found else spark.createDataFrame([], schema)
 
 
+def _write_by_decade(sums: DataFrame, folder: str) -> None:
+    """One folder ``slice=<decade>`` per decade."""
+    # Rebalancing splits large decades over several files and writes small ones as one.
+    sums.withColumn("slice", F.col("decade")).hint("rebalance", F.col("slice")).write.partitionBy("slice").parquet(folder)
+
+
 def _add_to_sums(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     """The new sums of all decades in ``batch``, saved in one folder per decade.
 
     The table ``places`` says where each decade's newest sums are, so a batch reads only the
-    decades it touches.
+    decades it touches.  The first sums of a decade stay where they were written on arrival.
     """
     arrived = new_attempt(f"{state_dir}/arrived", batch_id=batch_id)
-    batch.groupBy(*NGRAM).agg(F.sum("count").alias("count")).write.parquet(arrived)
+    _write_by_decade(batch.groupBy(*NGRAM).agg(F.sum("count").alias("count")), arrived)
     fresh = spark.read.schema(SUMS_SCHEMA).parquet(arrived)
     touched = {r.decade for r in fresh.select("decade").distinct().collect()}
     places = {r.decade: r.path for r in newest(spark, f"{state_dir}/places", PLACES_SCHEMA, batch_id).collect()}
-    for_decades = [places[d] for d in sorted(touched & places.keys())]
-    sums = fresh
-    if for_decades:
-        sums = fresh.unionByName(spark.read.schema(SUMS_SCHEMA).parquet(*for_decades)).groupBy(*NGRAM).agg(F.sum("count").alias("count"))
-    folder = new_attempt(f"{state_dir}/sums", batch_id=batch_id)
-    # Rebalancing splits large decades over several files and writes small ones as one.
-    sums.withColumn("slice", F.col("decade")).hint("rebalance", F.col("slice")).write.partitionBy("slice").parquet(folder)
-    places |= {d: f"{folder}/slice={d}" for d in touched}
+    known = sorted(touched & places.keys())
+    new_places = {d: f"{arrived}/slice={d}" for d in touched}
+    if known:
+        both = spark.read.schema(SUMS_SCHEMA).parquet(*(p[d] for d in known for p in (places, new_places)))
+        folder = new_attempt(f"{state_dir}/sums", batch_id=batch_id)
+        _write_by_decade(both.groupBy(*NGRAM).agg(F.sum("count").alias("count")), folder)
+        new_places |= {d: f"{folder}/slice={d}" for d in known}
+    places |= new_places
     spark.createDataFrame(sorted(places.items()), PLACES_SCHEMA).coalesce(1).write.parquet(new_attempt(f"{state_dir}/places", batch_id=batch_id))
-    return spark.read.schema(SUMS_SCHEMA).parquet(folder)
+    return spark.read.schema(SUMS_SCHEMA).parquet(*new_places.values()) if known else fresh
 
 
 def _refresh(spark: SparkSession, stop: DataFrame, state_dir: str):

@@ -38,3 +38,16 @@ def test_a_replayed_batch_counts_once(spark, scratch_dir):
     batch, state = sums()
     for batch_id, expected in ((0, 2), (1, 4), (1, 4), (2, 6)):
         assert [r["count"] for r in refresh._add_to_sums(spark, batch, batch_id, state).collect()] == [expected]
+
+
+def test_first_sums_of_a_decade_are_written_once(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    batches = [[1990, 1980], [1990, 2000]]
+    for batch_id, decades in enumerate(batches):
+        rows = [("unigram", "eng", d, "a", None, None, 2) for d in decades]
+        found = refresh._add_to_sums(spark, spark.createDataFrame(rows, refresh.SUMS_SCHEMA), batch_id, state)
+        expected = {d: 2 * sum(d in b for b in batches[: batch_id + 1]) for d in decades}
+        assert {r.decade: r["count"] for r in found.collect()} == expected
+        assert os.path.exists(f"{state}/sums") == (batch_id == 1)
+    places = {r.decade: r.path for r in refresh.newest(spark, f"{state}/places", refresh.PLACES_SCHEMA).collect()}
+    assert {d: "/arrived/" in p for d, p in places.items()} == {1980: True, 1990: False, 2000: True}
