@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from collocate.functions import text
 from collocate.functions.text import body_lines, line_tokens
 from collocate.plans import text_files as T
 
@@ -70,3 +71,19 @@ def test_tokenize_counts_match_word_count(spark, small_dir):
     toks = T.tokenize_text_files(spark, small_dir).groupBy(F.col("token").alias("word")).count()
     wc = T.word_count_job(spark, small_dir)
     assert toks.exceptAll(wc).count() == 0 and wc.exceptAll(toks).count() == 0
+
+
+def test_quick_parsing_equals_the_plain_rules(spark):
+    odd = ["", " ", "a b", "a  b", " a b", "a b ", "a\tb", "a\t\tb", "\ta\tb\t", "a b", "a\rb c", "a\x0bb", "\x00a\x1f", "é", "é ", "﻿a ", None,
+           "7", "+7", "-7", "007", "-0", " 7", "7 ", "7.0", "1e3", "٣", "2147483647", "2147483648", "9223372036854775807", "9223372036854775808", "-"]
+    number = F.col("v").rlike(text.INTEGER_TEXT)
+    pairs = {
+        "tab": (text.split_on_runs("v", "\t"), text.split_fields("v", text.WS_RUN)),
+        "space": (text.split_on_runs("v", " "), text.split_fields("v", text.WS_RUN)),
+        "trim": (text.java_trim("v"), F.trim(F.col("v"), F.lit(text.CONTROL_AND_SPACE))),
+        "int": (text.parse_int("v"), F.when(number, F.col("v").try_cast("int"))),
+        "long": (text.parse_long("v"), F.when(number, F.col("v").try_cast("bigint"))),
+    }
+    rows = spark.createDataFrame([(v,) for v in odd], "v string").repartition(2)
+    for name, (quick, plain) in pairs.items():
+        assert rows.filter(~quick.eqNullSafe(plain)).collect() == [], name
